@@ -6,6 +6,8 @@ handful of rows per day and is broadcast to the demand rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +148,95 @@ def sample_date_fallback(spark: SparkSession, root: str, run: RunSettings = STAN
     return D.fallback_sample_date(sampled_horizon(spark, root, run), matched.select("ship_day"))
 
 
+
+def warehouse_own_mix_allocation(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
+    """Allocate each warehouse's horizon demand by that warehouse's own sample-day mix.
+
+    The standard run splits every warehouse's demand by one site's mix; here the
+    mix is measured per warehouse (trailing blanks dropped) on the same sample
+    days, in the same single history scan, and joined on warehouse and day.
+    """
+    items, options = _tables(spark, root, "shipment_items", "option_groups")
+    matched = M.matched_items(
+        items, options, legal_entity=run.legal_entity, days=run.sample_days, group_types=run.group_types
+    )
+    by = ("warehouse", "ship_day")
+    mix = M.with_share(M.group_counts(matched, by=by), by=by).withColumnRenamed("warehouse", "_site")
+    demand = sampled_horizon(spark, root, run).withColumn("_site", F.rtrim("fc"))
+    return D.allocate(demand, mix, units_per_package=run.units_per_package, broadcast_mix=False, on=("_site",))
+
+
+def allocation_backfill(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
+    """Re-run the allocation for every as_of day from backfill_start to history_end.
+
+    One forecast scan: each forecast row belongs to the as_of days from
+    ``target - days_ahead`` to ``target`` (a fixed fan-out of days_ahead + 1), and
+    exact repeats are removed per as_of. One history scan: the mix of every day,
+    joined on each row's own sample date. Each as_of's rows equal a single run.
+    """
+    forecast, items, options = _tables(spark, root, "demand_forecast", "shipment_items", "option_groups")
+    first = run.backfill_start
+    last = run.history_end
+    wanted = forecast.where(
+        (F.col("metric_name") == F.lit(run.metric))
+        & F.col("target_date").between(F.lit(first), F.lit(last + timedelta(days=run.days_ahead)))
+    ).select(*D.FORECAST_COLUMNS)
+    per_as_of = (
+        wanted.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(run.days_ahead))))
+        .withColumn("as_of", F.date_sub("target_date", F.col("_k")))
+        .where(F.col("as_of").between(F.lit(first), F.lit(last)))
+        .drop("_k")
+        .distinct()
+    )
+    demand = D.with_sample_date(per_as_of, as_of=F.col("as_of"))
+    matched = M.matched_items(
+        items,
+        options,
+        warehouse=run.warehouse,
+        legal_entity=run.legal_entity,
+        days=None,
+        group_types=run.group_types,
+    ).where(F.col("ship_day").between(F.lit(first - timedelta(days=13)), F.lit(last)))
+    mix = M.with_share(M.group_counts(matched))
+    return D.allocate(
+        demand, mix, units_per_package=run.units_per_package, keep=("as_of",), broadcast_mix=False
+    )
+
+
+def allocation_backtest(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
+    """Packages allocated to the run's warehouse per target day and label against those shipped.
+
+    Planned: the allocation of the run's own-warehouse demand published on as_of.
+    Actual: the label counts of the run's warehouse on the target days. Both come
+    from one history scan over sample and target days. The two sides are stacked
+    and grouped, so a label present on one side only gets 0 on the other.
+    """
+    items, options = _tables(spark, root, "shipment_items", "option_groups")
+    days = sorted(set(run.sample_days) | set(run.horizon))
+    matched = M.matched_items(
+        items, options, warehouse=run.warehouse, legal_entity=run.legal_entity, days=days,
+        group_types=run.group_types,
+    )
+    counts = M.group_counts(matched)
+    sample_mix = M.with_share(counts.where(F.col("ship_day").isin([F.lit(d) for d in run.sample_days])))
+    demand = sampled_horizon(spark, root, run).where(
+        (F.col("fc") == F.lit(run.warehouse)) & (F.col("forecast_date") == F.lit(run.as_of))
+    )
+    planned = D.allocate(demand, sample_mix, units_per_package=run.units_per_package).select(
+        "target_date", "sog", F.col("nb_packages").alias("planned"), F.lit(None).cast("long").alias("actual"),
+        F.lit(1).alias("_p"),
+    )
+    actual = counts.where(F.col("ship_day").isin([F.lit(d) for d in run.horizon])).select(
+        F.col("ship_day").alias("target_date"), F.col("ship_option_group").alias("sog"),
+        F.lit(None).cast("long").alias("planned"), F.col("sub_total").alias("actual"), F.lit(0).alias("_p"),
+    )
+    both = planned.unionByName(actual).groupBy("target_date", "sog").agg(
+        F.when(F.max("_p") == 1, F.sum("planned")).otherwise(F.lit(0)).cast("long").alias("planned"),
+        F.coalesce(F.sum("actual"), F.lit(0)).cast("long").alias("actual"),
+    )
+    return both.withColumn("error", (F.col("planned") - F.col("actual")).cast("long"))
+
+
 # Reference SQL (DuckDB dialect) for the standard run, over views named after the
 # input tables. Tests compare the jobs above with these.
 
@@ -280,3 +371,101 @@ SELECT region, org, forecast_date, target_date, fc, flow, metric_name, metric_va
        sample_date - CAST(7 * weeks_back AS INTEGER) AS found_date, CAST(weeks_back AS INTEGER) AS weeks_back
 FROM hits
 """
+
+_SITE_MIX_BY_DAY_SQL = """
+WITH matched AS (
+  SELECT i.ship_day, i.fulfillment_shipment_id || i.package_id AS package_key,
+         CASE o.group_name
+           WHEN 'PREMIUM-SAME' THEN 'SAME'
+           WHEN 'PREMIUM-NEXT' THEN 'PREMIUM'
+           WHEN 'STANDARD' THEN 'STANDARD'
+           WHEN 'ECONOMY' THEN 'ECONOMY'
+           WHEN 'PREMIUM-TWO' THEN 'PREMIUM-TWO'
+         END AS label
+  FROM shipment_items i
+  JOIN (SELECT DISTINCT ship_option, region, legal_entity_id, group_name FROM option_groups
+        WHERE group_type_name = 'SHIP_OPTION_GROUP_OB') o
+    ON i.ordering_ship_option = o.ship_option AND i.region_id = o.region AND i.legal_entity_id = o.legal_entity_id
+  WHERE rtrim(i.warehouse_id) = 'ZQH1' AND i.legal_entity_id = 407
+),
+c AS (SELECT ship_day, label, count(DISTINCT package_key) AS sub_total FROM matched GROUP BY 1, 2)
+SELECT c.*, CASE WHEN sum(sub_total) OVER (PARTITION BY ship_day) = 0 THEN NULL
+                 ELSE sub_total / sum(sub_total) OVER (PARTITION BY ship_day) END AS p
+FROM c
+"""
+
+ALLOCATION_BACKFILL_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS as_of FROM range(DATE '2026-01-12', DATE '2026-03-30', INTERVAL 1 DAY) t(d)
+),
+h AS (
+  SELECT DISTINCT a.as_of, f.region, f.org, f.forecast_date, f.target_date, f.fc, f.flow, f.metric_name,
+         f.metric_value
+  FROM demand_forecast f JOIN days a ON f.target_date BETWEEN a.as_of AND a.as_of + 3
+  WHERE f.metric_name = 'Forecasted Customer Shipments'
+),
+s AS (
+  SELECT h.*, CAST(date_trunc('week', as_of) AS DATE) - 7 + CAST(isodow(target_date) - 1 AS INTEGER) AS sample_date
+  FROM h
+),
+m AS ({_SITE_MIX_BY_DAY_SQL}),
+a AS (
+  SELECT s.as_of, s.fc AS warehouse, m.label AS sog, s.target_date,
+         CAST(round_even(s.metric_value * m.p, 0) AS BIGINT) AS nb_packages
+  FROM s JOIN m ON s.sample_date = m.ship_day
+)
+SELECT a.*, CAST(round_even(1.0 * nb_packages, 0) AS BIGINT) AS units FROM a
+"""
+
+ALLOCATION_BACKTEST_SQL = f"""
+WITH d AS ({SAMPLE_DATE_SQL}),
+m AS ({_SITE_MIX_BY_DAY_SQL}),
+planned AS (
+  SELECT d.target_date, m.label AS sog, CAST(sum(round_even(d.metric_value * m.p, 0)) AS BIGINT) AS planned
+  FROM d JOIN m ON d.sample_date = m.ship_day
+  WHERE d.fc = 'ZQH1' AND d.forecast_date = DATE '2026-03-20'
+  GROUP BY 1, 2
+),
+actual AS (
+  SELECT ship_day AS target_date, label AS sog, CAST(sub_total AS BIGINT) AS actual
+  FROM m WHERE ship_day BETWEEN DATE '2026-03-20' AND DATE '2026-03-23'
+)
+SELECT coalesce(p.target_date, a.target_date) AS target_date,
+       CASE WHEN p.target_date IS NULL THEN a.sog ELSE p.sog END AS sog,
+       CASE WHEN p.target_date IS NULL THEN 0 ELSE p.planned END AS planned,
+       coalesce(a.actual, 0) AS actual,
+       CASE WHEN p.target_date IS NULL THEN 0 ELSE p.planned END - coalesce(a.actual, 0) AS error
+FROM planned p FULL JOIN actual a
+  ON p.target_date = a.target_date AND p.sog IS NOT DISTINCT FROM a.sog
+"""
+
+WAREHOUSE_OWN_MIX_ALLOCATION_SQL = f"""
+WITH d AS ({SAMPLE_DATE_SQL}),
+matched AS (
+  SELECT rtrim(i.warehouse_id) AS warehouse, i.ship_day, i.fulfillment_shipment_id || i.package_id AS package_key,
+         CASE o.group_name
+           WHEN 'PREMIUM-SAME' THEN 'SAME'
+           WHEN 'PREMIUM-NEXT' THEN 'PREMIUM'
+           WHEN 'STANDARD' THEN 'STANDARD'
+           WHEN 'ECONOMY' THEN 'ECONOMY'
+           WHEN 'PREMIUM-TWO' THEN 'PREMIUM-TWO'
+         END AS label
+  FROM shipment_items i
+  JOIN (SELECT DISTINCT ship_option, region, legal_entity_id, group_name FROM option_groups
+        WHERE group_type_name = 'SHIP_OPTION_GROUP_OB') o
+    ON i.ordering_ship_option = o.ship_option AND i.region_id = o.region AND i.legal_entity_id = o.legal_entity_id
+  WHERE i.legal_entity_id = 407
+    AND i.ship_day IN (DATE '2026-03-09', DATE '2026-03-13', DATE '2026-03-14', DATE '2026-03-15')
+),
+c AS (SELECT warehouse, ship_day, label, count(DISTINCT package_key) AS sub_total FROM matched GROUP BY 1, 2, 3),
+m AS (
+  SELECT c.*, CASE WHEN sum(sub_total) OVER w = 0 THEN NULL ELSE sub_total / sum(sub_total) OVER w END AS p
+  FROM c WINDOW w AS (PARTITION BY warehouse, ship_day)
+),
+a AS (
+  SELECT d.fc AS warehouse, m.label AS sog, d.target_date,
+         CAST(round_even(d.metric_value * m.p, 0) AS BIGINT) AS nb_packages
+  FROM d JOIN m ON d.sample_date = m.ship_day AND rtrim(d.fc) = m.warehouse
+)
+SELECT a.*, CAST(round_even(1.0 * nb_packages, 0) AS BIGINT) AS units FROM a
+"""
