@@ -167,7 +167,7 @@ def package_sizes(matched: DataFrame, *, by: Sequence[str] = ("ship_day",)) -> D
     )
 
 
-def smoothed_weekday_mix(mix: DataFrame, *, alpha: float = 0.3) -> DataFrame:
+def smoothed_weekday_mix(mix: DataFrame, *, alpha: float = 0.3, by: Sequence[str] = ()) -> DataFrame:
     """Exponentially smoothed share per weekday and label, walking each weekday's days in order.
 
     For the n days of a weekday that have mix rows, s starts at the first day's
@@ -176,28 +176,24 @@ def smoothed_weekday_mix(mix: DataFrame, *, alpha: float = 0.3) -> DataFrame:
     closed form: day i of n weighs (1 - alpha)^(n - 1) for i = 1 and
     alpha * (1 - alpha)^(n - i) after it, so the final s is a weighted sum over
     the days where the label is present and needs no sequential pass.
+    ``by`` adds grouping columns (such as the warehouse) in front of the weekday.
     """
     days = (
-        mix.select("ship_day")
+        mix.select(*by, "ship_day")
         .distinct()
         .withColumn("weekday", F.date_format("ship_day", "EEEE"))
-        .withColumn("i", F.row_number().over(Window.partitionBy("weekday").orderBy("ship_day")))
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("weekday")))
+        .withColumn("i", F.row_number().over(Window.partitionBy(*by, "weekday").orderBy("ship_day")))
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*by, "weekday")))
     )
     keep = 1.0 - alpha
     weight = F.when(F.col("i") == 1, F.pow(F.lit(keep), F.col("n") - 1)).otherwise(
         F.lit(alpha) * F.pow(F.lit(keep), F.col("n") - F.col("i"))
     )
     return (
-        mix.join(days, "ship_day")
-        .groupBy("weekday", "ship_option_group")
+        mix.join(days, [*by, "ship_day"])
+        .groupBy(*by, "weekday", "ship_option_group")
         .agg(
             F.sum(weight * F.coalesce(F.col("p"), F.lit(0.0))).alias("smoothed_p"),
             F.max("n").cast("long").alias("n_days"),
         )
     )
-
-
-def warehouse_column() -> Column:
-    """The warehouse code without trailing blanks."""
-    return trimmed_warehouse()
