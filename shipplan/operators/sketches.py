@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; a 5% error
-# bound is then five standard deviations wide.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size K. At 14 the relative standard error is about
+# 0.8%, so a 5% error bound is over six standard errors wide; small groups stay
+# in the sketch's exact list and set modes, so they cost little and count exactly.
+HLL_LG_K = 14
 
 # Accuracy of percentile_approx: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -22,8 +23,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_distinct(df: DataFrame, by: Sequence[str | Column], key: str, out: str) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null ``key`` values per group."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(key, DISTINCT_RSD).alias(out))
+    """HLL sketch estimate of the distinct non-null ``key`` values per group.
+
+    Partial sketches are built map-side and merged after the shuffle; a group
+    with no non-null key estimates 0.
+    """
+    sketch = F.hll_sketch_agg(key, HLL_LG_K)
+    return df.groupBy(*by).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias(out))
 
 
 def quantiles(df: DataFrame, by: Sequence[str], value: str, count_name: str) -> DataFrame:
