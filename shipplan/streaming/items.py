@@ -78,3 +78,36 @@ def daily_mix_from_counts(counts: DataFrame, warehouse: str) -> DataFrame:
     """The mix of one warehouse per ship day from the running counts."""
     site = counts.where(F.col("warehouse") == F.lit(warehouse.rstrip(" "))).drop("warehouse")
     return with_share(site).select("ship_day", "ship_option_group", "sub_total", "p")
+
+
+def start_hourly_loads(items: DataFrame, *, path: str, checkpoint: str):
+    """Rows and units landed per hour of load time, kept in the checkpointed aggregation state.
+
+    Update mode emits the hours a micro-batch changed; they are appended under the
+    batch id and ``read_hourly_loads`` takes each hour's latest row.
+    """
+    hourly = items.groupBy(F.date_trunc("hour", "loaded_at").alias("load_hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("quantity").cast("long").alias("units")
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
+
+    return (
+        hourly.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(sink)
+        .start()
+    )
+
+
+def read_hourly_loads(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy("load_hour").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["load_hour", "batch_id"]).select("load_hour", "n_rows", "units")
