@@ -282,11 +282,11 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     Null and empty texts have no pieces.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("pieces", pa.list_(pa.int32()))])
-    vocabulary = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
+    vocabulary = PieceModel(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            ids, sizes = encode_texts([t or "" for t in batch["text"].to_pylist()], vocabulary.value)
+            ids, sizes = encode_texts([t or "" for t in batch["text"].to_pylist()], vocabulary)
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(ids))], schema=schema)
 
@@ -297,11 +297,11 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (``doc_id, pieces``) with the ``text`` its pieces stand for; null pieces give null."""
     schema = pa.schema([("doc_id", pa.int64()), ("pieces", pa.list_(pa.int32())), ("text", pa.string())])
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(PieceModel(model))
+    vocabulary = PieceModel(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [decode_pieces(p.values.to_numpy(), vocabulary.value) if p.is_valid else None for p in batch["pieces"]]
+            texts = [decode_pieces(p.values.to_numpy(), vocabulary) if p.is_valid else None for p in batch["pieces"]]
             yield pa.record_batch([batch["doc_id"], batch["pieces"].cast(schema.types[1]), pa.array(texts, pa.string())], schema=schema)
 
     return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, pieces array<int>, text string")
