@@ -77,7 +77,10 @@ def _pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _window_keys(piece: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a piece's short strings and the key of each of its windows."""
+    """The hashes of a piece's short strings, and the smallest in each of its windows.
+
+    Small hashes crowd at the low end, so they are mixed again before they serve as keys.
+    """
     grams = string_hashes(piece, GRAM)
     return grams, _sliding(np.minimum, grams, length - GRAM + 1)
 
@@ -93,7 +96,7 @@ def _key_run(length: int):
                 # A short string counts where it is the smallest of some window.
                 wide = np.concatenate([np.zeros(length - GRAM, np.uint64), keys, np.zeros(length - GRAM, np.uint64)])
                 parts.append(grams[_sliding(np.maximum, wide, length - GRAM + 1) == grams])
-        keys, counts = np.unique(np.concatenate(parts or [np.empty(0, np.uint64)]), return_counts=True)
+        keys, counts = np.unique(mix(np.concatenate(parts or [np.empty(0, np.uint64)])), return_counts=True)
         keys = np.repeat(keys, np.minimum(counts, 2))
         cuts = np.searchsorted(keys, _bounds(ranges))
         runs = [r.tobytes() for r in np.split(keys, cuts)]
@@ -141,12 +144,13 @@ def _contexts(length: int):
                 _, own = _window_keys(piece, length)
                 starts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1])
                 ends = np.append(starts[1:], len(own))
-                spot = np.searchsorted(keys, own[starts])
-                for i in np.flatnonzero(keys[np.minimum(spot, len(keys) - 1)] == own[starts]):
+                own = mix(own[starts])
+                spot = np.searchsorted(keys, own)
+                for i in np.flatnonzero(keys[np.minimum(spot, len(keys) - 1)] == own):
                     first, n = at + int(starts[i]), int(ends[i] - starts[i])
                     context = text[first : first + n + length - 1]
                     mark = hashlib.blake2b(context, digest_size=16).digest()
-                    rows.append((int(np.searchsorted(bounds, own[starts[i]], "right")), key[0].as_py(), doc, first, n,
+                    rows.append((int(np.searchsorted(bounds, own[i], "right")), key[0].as_py(), doc, first, n,
                                  None if mark in seen else context))
                     seen.add(mark)
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, _STARTS.types)], schema=_STARTS)
