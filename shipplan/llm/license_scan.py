@@ -37,7 +37,8 @@ def _places(words: Column, pattern: Column) -> Column:
         F.slice(cut, 2, F.greatest(F.size(cut) - 1, F.lit(0))),
         lambda piece, i: F.struct(
             (F.aggregate(F.slice(blanks, 1, i + 1), F.lit(0), lambda a, b: a + b) - 1).alias("first"),
-            F.regexp_substr(piece, F.concat(F.lit("^(?:"), pattern, F.lit(")(?= )"))).alias("match"),
+            # A match may reach over the next cut.
+            F.regexp_substr(F.array_join(F.slice(cut, i + 2, F.size(cut)), ""), F.concat(F.lit("^(?:"), pattern, F.lit(")(?= )"))).alias("match"),
         ),
     )
     return F.transform(

@@ -35,6 +35,8 @@ BUCKET = 1024
 #: How far below the threshold the sketch's estimate may lie for a pair to be checked: four
 #: standard deviations for the tree, 2.5 for the many pairs of the second pass.
 TREE_SLACK, ACROSS_SLACK = 0.13, 0.08
+#: Up to so many identifiers (16 MB) are sent to all executors to pick texts; beyond, texts are shuffled.
+SENT_IDS = 1 << 21
 #: Shingle sets that a task keeps for the next pairs.
 KEPT_SETS = 2000
 
@@ -193,7 +195,8 @@ def near_duplicates(
         pairs = written(
             buckets.mapInArrow(_bucket_pairs(threshold - (ACROSS_SLACK if across else TREE_SLACK), across), "a long, b long").distinct(), "pairs"
         )
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
+        needed = F.broadcast(needed) if needed.count() <= SENT_IDS else needed
         needed = written(texts.join(needed, "doc_id", "left_semi"), "pair-texts")
         return (
             pairs.join(needed.toDF("b", "text_b"), "b")

@@ -46,6 +46,7 @@ _FOR = re.compile(r"(?i)\b(?:e-?mail|mail|contact|write to|call|phone|tel|mobile
 _AGAINST = re.compile(r"(?i)\b(?:version|release|section|figure|table|isbn|issn|page|pages|chapter|total|order|invoice|example|v)\b")
 # Top-level domains in wide use.
 _DOMAINS = frozenset("com org net edu gov mil int io co info biz me app dev ai de fr es it nl uk eu us ca au jp cn in br ru ch at be se no pl".split())
+# Values that stand for none.
 _PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$\{.*|your.*|example.*|changeme.*|none|null|true|false)$")
 
 
@@ -85,8 +86,6 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def _by_shape(kind: str, span: str) -> int:
     """The pattern labeler: strict forms speak for, known counterfeits against a candidate."""
     digits = re.sub("[^0-9]", "", span)
-    if kind in ("secret", "id_number") and _PLACEHOLDER.match(span):
-        return -1
     if kind == "secret":
         return 1 if digits and re.search("[A-Za-z]", span) and len(set(span)) >= 8 else -1
     if kind == "id_number" and span[0].isalpha():
@@ -138,7 +137,7 @@ def _candidate(text: str, kind: int, start: int, end: int) -> tuple[int, int, in
 
 
 def candidates(text: str) -> list[tuple[int, int, int, int]]:
-    """All candidate spans; those of the further kinds only where no base span is."""
+    """All candidate spans; those of the further kinds only where no base span is, and no placeholder."""
     if not _ANY.search(text):
         return []
     base = base_spans(text)
@@ -148,7 +147,7 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
         for m in pattern.finditer(text):
             start, end = m.span(next((g for g in ("span", "key") if g in pattern.groupindex and m[g]), 0))
             i = int(np.searchsorted([t[0] for t in taken], end)) if taken else 0
-            if not (i and taken[i - 1][1] > start):
+            if not (i and taken[i - 1][1] > start) and not _PLACEHOLDER.match(text[start:end]):
                 out.append(_candidate(text, KINDS.index(name), start, end))
     return out
 
