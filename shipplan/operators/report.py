@@ -96,14 +96,16 @@ def cutoff_profile(rows: DataFrame) -> DataFrame:
 def top_sort_codes(rows: DataFrame, *, days: list[date], k: int = 10) -> DataFrame:
     """The ``k`` sort codes with most packages per carrier on the report days.
 
-    Ties are broken by sort code so the result is stable. Only the aggregated
+    Rows without a sort code or packages don't count. Ties are broken by sort code. Only the aggregated
     (carrier, sort code) rows are ranked.
     """
-    in_days = rows.where(F.to_date("cpt_datetime").isin([F.lit(d) for d in days]))
-    agg = in_days.groupBy("carrier", "sort_code").agg(F.sum("nb_packages").alias("nb_packages"))
-    w = Window.partitionBy("carrier").orderBy(F.desc_nulls_last("nb_packages"), F.asc_nulls_last("sort_code"))
+    counted = rows.where(
+        F.to_date("cpt_datetime").isin([F.lit(d) for d in days]) & F.col("sort_code").isNotNull() & F.col("nb_packages").isNotNull()
+    )
+    agg = counted.groupBy("carrier", "sort_code").agg(F.sum("nb_packages").alias("total"))
+    w = Window.partitionBy("carrier").orderBy(F.desc("total"), "sort_code")
     ranked = agg.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("carrier", F.col("rank").cast("int"), "sort_code", "nb_packages")
+    return ranked.where(F.col("rank") <= k).select("carrier", F.col("rank").cast("int"), "sort_code", "total")
 
 
 def run_summary(plan: DataFrame) -> DataFrame:

@@ -259,31 +259,20 @@ SELECT s.*, dayname(sample_date) AS sample_weekday FROM s
 """
 
 GROUP_PACKAGE_COUNTS_SQL = """
-WITH items AS (
-  SELECT * FROM shipment_items
-  WHERE rtrim(warehouse_id) = 'ZQH1' AND legal_entity_id = 407
-    AND ship_day IN (DATE '2026-03-09', DATE '2026-03-13', DATE '2026-03-14', DATE '2026-03-15')
+WITH speeds(group_name, label) AS (
+  VALUES ('PREMIUM-SAME', 'SAME'), ('PREMIUM-NEXT', 'PREMIUM'), ('PREMIUM-TWO', 'PREMIUM-TWO'), ('STANDARD', 'STANDARD'),
+         ('ECONOMY', 'ECONOMY')
 ),
-joined AS (
-  SELECT i.*, o.group_name, o.group_type_name
-  FROM items i
-  LEFT JOIN method_groups m
-    ON i.pkg_ship_method = m.ship_method AND i.region_id = m.region AND i.legal_entity_id = m.legal_entity_id
-  LEFT JOIN option_groups o
-    ON i.ordering_ship_option = o.ship_option AND i.region_id = o.region AND i.legal_entity_id = o.legal_entity_id
+speed_of_option AS (
+  SELECT DISTINCT ship_option, region, label
+  FROM option_groups LEFT JOIN speeds USING (group_name)
+  WHERE group_type_name = 'SHIP_OPTION_GROUP_OB' AND legal_entity_id = 407
 )
-SELECT ship_day,
-       CASE group_name
-         WHEN 'PREMIUM-SAME' THEN 'SAME'
-         WHEN 'PREMIUM-NEXT' THEN 'PREMIUM'
-         WHEN 'STANDARD' THEN 'STANDARD'
-         WHEN 'ECONOMY' THEN 'ECONOMY'
-         WHEN 'PREMIUM-TWO' THEN 'PREMIUM-TWO'
-       END AS ship_option_group,
-       CAST(count(DISTINCT fulfillment_shipment_id || package_id) AS BIGINT) AS sub_total
-FROM joined
-WHERE group_type_name IN ('SHIP_OPTION_GROUP_OB')
-GROUP BY 1, 2
+SELECT ship_day, label AS ship_option_group, count(DISTINCT fulfillment_shipment_id || package_id) AS sub_total
+FROM shipment_items JOIN speed_of_option ON ordering_ship_option = ship_option AND region_id = region
+WHERE legal_entity_id = 407 AND rtrim(warehouse_id) = 'ZQH1'
+  AND ship_day IN (DATE '2026-03-09', DATE '2026-03-13', DATE '2026-03-14', DATE '2026-03-15')
+GROUP BY ALL
 """
 
 GROUP_MIX_SQL = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,62 +48,52 @@ def network_daily_mix(spark: SparkSession, root: str, run: RunSettings = STANDAR
 def weekday_mix_profile(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """Mix of the run's warehouse pooled per weekday: daily package counts summed over
     every day of that weekday in the history, then shared out."""
-    mix = daily_group_mix(spark, root, run)
-    pooled = mix.groupBy(
-        F.weekday("ship_day").alias("weekday_number"),
-        F.date_format("ship_day", "EEEE").alias("weekday"),
-        "ship_option_group",
+    pooled = daily_group_mix(spark, root, run).groupBy(
+        F.date_format("ship_day", "EEEE").alias("weekday"), "ship_option_group"
     ).agg(F.sum("sub_total").cast("long").alias("sub_total"), F.count(F.lit(1)).alias("n_days"))
-    return M.with_share(pooled, by=("weekday_number",))
+    return M.with_share(pooled, by=("weekday",)).select("weekday", "ship_option_group", "sub_total", "p", "n_days")
 
 
 def weekly_mix_drift(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """Change of each label's share against the same weekday one week earlier.
 
-    ``prev_p`` is the label's share on ``ship_day - 7`` (NULL when that day has no
-    row for the label); ``change = p - prev_p``.
+    Covers days that have rows when the day a week before has rows too, and labels present
+    on either; a label that is absent on one of them has a share of 0 there. Every row of
+    the daily mix is sent to its own day and to the one a week later and both meet there,
+    so the history is read once.
     """
-    mix = daily_group_mix(spark, root, run)
-    w = Window.partitionBy(F.weekday("ship_day"), "ship_option_group").orderBy("ship_day")
-    prev_day = F.lag("ship_day").over(w)
-    prev_p = F.lag("p").over(w)
-    week_before = F.date_sub("ship_day", 7)
-    out = mix.select(
-        "ship_day",
-        "ship_option_group",
-        "p",
-        week_before.alias("prev_ship_day"),
-        F.when(prev_day == week_before, prev_p).alias("prev_p"),
+    now = F.lit(0)
+    sent = daily_group_mix(spark, root, run).withColumn("lag", F.explode(F.array(now, F.lit(7))))
+    day, is_now = F.date_add("ship_day", F.col("lag")), F.col("lag") == now
+    shares = sent.groupBy(day.alias("ship_day"), "ship_option_group").agg(
+        F.coalesce(F.max(F.when(is_now, F.col("p"))), F.lit(0.0)).alias("p_now"),
+        F.coalesce(F.max(F.when(~is_now, F.col("p"))), F.lit(0.0)).alias("p_prev"),
+        F.max(is_now).alias("has_now"),
+        F.max(~is_now).alias("has_prev"),
     )
-    return out.withColumn("change", F.col("p") - F.col("prev_p"))
+    over_day = Window.partitionBy("ship_day")
+    both = shares.withColumn("both", F.max("has_now").over(over_day) & F.max("has_prev").over(over_day)).where("both")
+    return both.select("ship_day", "ship_option_group", "p_now", "p_prev", (F.col("p_now") - F.col("p_prev")).alias("delta"))
 
 
-def trailing_mix_4w(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
-    """For each history day, the mix pooled over the four previous same weekdays.
+def trailing_mix_4w(
+    spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN, *,
+    first_day: date = date(2026, 2, 2), last_day: date = date(2026, 3, 29),
+) -> DataFrame:
+    """For each calendar day of a range, the mix pooled over the four previous same weekdays.
 
     Each daily count is sent forward to the four days one to four weeks later (a
-    fixed fan-out of four), summed there per label and shared out; only days that
-    have their own mix rows are reported. ``n_weeks`` counts the contributing days.
+    fixed fan-out of four), summed there per label and shared out.
     """
-    mix = daily_group_mix(spark, root, run)
-    ahead = mix.select(
-        "ship_day",
-        "ship_option_group",
-        "sub_total",
-        F.explode(F.array(*[F.lit(7 * k) for k in range(1, 5)])).alias("lag"),
-    ).select(
-        F.date_add("ship_day", F.col("lag")).alias("day"),
-        F.col("ship_day").alias("source_day"),
-        "ship_option_group",
-        "sub_total",
+    weeks = F.array(*[F.lit(7 * k) for k in range(1, 5)])
+    ahead = daily_group_mix(spark, root, run).withColumn("lag", F.explode(weeks))
+    pooled = (
+        ahead.withColumn("day", F.date_add("ship_day", F.col("lag")))
+        .where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+        .groupBy("day", "ship_option_group")
+        .agg(F.sum("sub_total").cast("long").alias("sub_total"))
     )
-    pooled = ahead.groupBy("day", "ship_option_group").agg(
-        F.sum("sub_total").cast("long").alias("sub_total_4w"),
-        F.count_distinct("source_day").alias("n_weeks"),
-    )
-    days = mix.select(F.col("ship_day").alias("day")).distinct()
-    pooled = pooled.join(days, "day", "left_semi").withColumnRenamed("day", "ship_day")
-    return M.with_share(pooled, value="sub_total_4w")
+    return M.with_share(pooled, by=("day",))
 
 
 def entity_mix_comparison(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
@@ -138,31 +128,18 @@ def package_size_profile(spark: SparkSession, root: str, run: RunSettings = STAN
 
 
 def units_per_package_factor(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
-    """Observed units and items per package of each warehouse over the whole history.
+    """Observed units per package of each warehouse over the whole history.
 
-    This is the figure behind ``units_per_package`` of the demand file. Package
-    keys are counted per ship day, so a key reused on another day counts again;
-    rows with a NULL key are left out.
+    This is the figure behind ``units_per_package`` of the demand file. Rows with a NULL
+    package key are left out; a key that occurs on several days is one package.
     """
-    items = read_table(spark, root, "shipment_items")
-    keyed = items.select(
-        trimmed_warehouse().alias("warehouse"), "ship_day", package_key().alias("package_key"), "quantity"
+    keyed = read_table(spark, root, "shipment_items").select(
+        trimmed_warehouse().alias("warehouse"), package_key().alias("package_key"), "quantity"
     ).where(F.col("package_key").isNotNull())
-    per_day = keyed.groupBy("warehouse", "ship_day").agg(
-        F.count_distinct("package_key").alias("n_packages"),
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum("quantity").alias("units"),
-    )
-    out = per_day.groupBy("warehouse").agg(
-        F.sum("n_packages").cast("long").alias("n_packages"),
-        F.sum("n_items").cast("long").alias("n_items"),
-        F.sum("units").cast("long").alias("units"),
-    )
-    return out.select(
-        "*",
-        (F.col("n_items") / F.col("n_packages")).alias("items_per_package"),
-        (F.col("units") / F.col("n_packages")).alias("units_per_package"),
+    counts = keyed.groupBy("warehouse").agg(
+        F.count_distinct("package_key").alias("n_packages"), F.sum("quantity").cast("long").alias("units")
     )
+    return counts.withColumn("factor", F.col("units") / F.col("n_packages"))
 
 
 def mix_exponential_smoothing(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
@@ -269,36 +246,33 @@ FROM c WINDOW w AS (PARTITION BY ship_day)
 """
 
 WEEKDAY_MIX_PROFILE_SQL = f"""
-WITH m AS ({DAILY_GROUP_MIX_SQL}),
-c AS (
-  SELECT CAST(isodow(ship_day) - 1 AS INTEGER) AS weekday_number, dayname(ship_day) AS weekday,
-         ship_option_group, CAST(sum(sub_total) AS BIGINT) AS sub_total, CAST(count(*) AS BIGINT) AS n_days
-  FROM m GROUP BY 1, 2, 3
-)
-SELECT c.*, CASE WHEN sum(sub_total) OVER w = 0 THEN NULL ELSE sub_total / sum(sub_total) OVER w END AS p
-FROM c WINDOW w AS (PARTITION BY weekday_number)
+SELECT dayname(ship_day) AS weekday, ship_option_group, CAST(sum(sub_total) AS BIGINT) AS sub_total,
+       sum(sub_total) / nullif(sum(sum(sub_total)) OVER (PARTITION BY dayname(ship_day)), 0) AS p,
+       count(*) AS n_days
+FROM ({DAILY_GROUP_MIX_SQL}) GROUP BY ship_option_group, dayname(ship_day)
 """
 
 WEEKLY_MIX_DRIFT_SQL = f"""
-WITH m AS ({DAILY_GROUP_MIX_SQL})
-SELECT a.ship_day, a.ship_option_group, a.p, a.ship_day - 7 AS prev_ship_day, b.p AS prev_p,
-       a.p - b.p AS change
-FROM m a LEFT JOIN m b
-  ON b.ship_day = a.ship_day - 7 AND b.ship_option_group IS NOT DISTINCT FROM a.ship_option_group
+WITH m AS ({DAILY_GROUP_MIX_SQL}),
+days AS (SELECT DISTINCT ship_day FROM m WHERE ship_day - 7 IN (SELECT ship_day FROM m)),
+labels AS (
+  SELECT DISTINCT d.ship_day, m.ship_option_group FROM days d JOIN m ON m.ship_day IN (d.ship_day, d.ship_day - 7)
+)
+SELECT l.ship_day, l.ship_option_group, coalesce(a.p, 0) AS p_now, coalesce(b.p, 0) AS p_prev,
+       coalesce(a.p, 0) - coalesce(b.p, 0) AS delta
+FROM labels l
+LEFT JOIN m a ON a.ship_day = l.ship_day AND a.ship_option_group IS NOT DISTINCT FROM l.ship_option_group
+LEFT JOIN m b ON b.ship_day = l.ship_day - 7 AND b.ship_option_group IS NOT DISTINCT FROM l.ship_option_group
 """
 
 TRAILING_MIX_4W_SQL = f"""
 WITH m AS ({DAILY_GROUP_MIX_SQL}),
-days AS (SELECT DISTINCT ship_day FROM m),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-02-02', DATE '2026-03-30', INTERVAL 1 DAY) t(d)),
 c AS (
-  SELECT d.ship_day, m.ship_option_group, CAST(sum(m.sub_total) AS BIGINT) AS sub_total_4w,
-         CAST(count(DISTINCT m.ship_day) AS BIGINT) AS n_weeks
-  FROM days d JOIN m
-    ON m.ship_day IN (d.ship_day - 7, d.ship_day - 14, d.ship_day - 21, d.ship_day - 28)
-  GROUP BY 1, 2
+  SELECT day, ship_option_group, CAST(sum(sub_total) AS BIGINT) AS sub_total
+  FROM days JOIN m ON ship_day IN (day - 7, day - 14, day - 21, day - 28) GROUP BY 1, 2
 )
-SELECT c.*, CASE WHEN sum(sub_total_4w) OVER w = 0 THEN NULL ELSE sub_total_4w / sum(sub_total_4w) OVER w END AS p
-FROM c WINDOW w AS (PARTITION BY ship_day)
+SELECT *, sub_total / nullif(sum(sub_total) OVER (PARTITION BY day), 0) AS p FROM c
 """
 
 ENTITY_MIX_COMPARISON_SQL = f"""
@@ -340,22 +314,10 @@ SELECT c.*, n_items / n_packages AS items_per_package, units / n_packages AS uni
 """
 
 UNITS_PER_PACKAGE_FACTOR_SQL = """
-WITH k AS (
-  SELECT rtrim(warehouse_id) AS warehouse, ship_day,
-         fulfillment_shipment_id || package_id AS package_key, quantity
-  FROM shipment_items WHERE fulfillment_shipment_id || package_id IS NOT NULL
-),
-d AS (
-  SELECT warehouse, ship_day, count(DISTINCT package_key) AS n_packages, count(*) AS n_items,
-         sum(quantity) AS units
-  FROM k GROUP BY 1, 2
-),
-w AS (
-  SELECT warehouse, CAST(sum(n_packages) AS BIGINT) AS n_packages, CAST(sum(n_items) AS BIGINT) AS n_items,
-         CAST(sum(units) AS BIGINT) AS units
-  FROM d GROUP BY 1
-)
-SELECT w.*, n_items / n_packages AS items_per_package, units / n_packages AS units_per_package FROM w
+SELECT rtrim(warehouse_id) AS warehouse, count(DISTINCT fulfillment_shipment_id || package_id) AS n_packages,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       sum(quantity) / count(DISTINCT fulfillment_shipment_id || package_id) AS factor
+FROM shipment_items WHERE fulfillment_shipment_id || package_id IS NOT NULL GROUP BY 1
 """
 
 GROUP_LABEL_MAP_SQL = f"""

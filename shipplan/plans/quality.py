@@ -164,7 +164,7 @@ WITH keys AS (
   SELECT DISTINCT ship_option, region, legal_entity_id FROM option_groups
   WHERE group_type_name = 'SHIP_OPTION_GROUP_OB'
 )
-SELECT i.ordering_ship_option, i.region_id, i.legal_entity_id, CAST(count(*) AS BIGINT) AS n_rows,
+SELECT i.ordering_ship_option, i.region_id, i.legal_entity_id, CAST(count(*) AS BIGINT) AS n_items,
        CAST(count(DISTINCT i.fulfillment_shipment_id || i.package_id) AS BIGINT) AS n_packages
 FROM shipment_items i
 WHERE NOT EXISTS (

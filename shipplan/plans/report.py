@@ -176,14 +176,15 @@ FROM c WINDOW w AS (PARTITION BY carrier)
 
 TOP_SORT_CODES_SQL = f"""
 WITH c AS (
-  SELECT carrier, sort_code, CAST(sum(nb_packages) AS BIGINT) AS nb_packages
+  SELECT carrier, sort_code, CAST(sum(nb_packages) AS BIGINT) AS total
   FROM ({_RUN_ROWS_SQL})
   WHERE CAST(cpt_datetime AS DATE) IN (DATE '2026-03-20', DATE '2026-03-21', DATE '2026-03-22')
+    AND sort_code IS NOT NULL AND nb_packages IS NOT NULL
   GROUP BY 1, 2
 ),
 r AS (
-  SELECT carrier, CAST(row_number() OVER (PARTITION BY carrier ORDER BY nb_packages DESC NULLS LAST,
-         sort_code ASC NULLS LAST) AS INTEGER) AS rank, sort_code, nb_packages
+  SELECT carrier, CAST(row_number() OVER (PARTITION BY carrier ORDER BY total DESC,
+         sort_code) AS INTEGER) AS rank, sort_code, total
   FROM c
 )
 SELECT * FROM r WHERE rank <= 10

@@ -1,32 +1,46 @@
-"""Running package counts and daily mix from the shipped-item stream.
-
-Event time is the ship day. A watermark of ``lateness`` behind the latest ship
-day seen bounds the state: the de-duplication of (warehouse, day, label,
-package key) keeps one state row per key (spread over the state partitions by
-the key's hash, so a hot warehouse does not land in one task) until the
-watermark passes its day; rows for days already behind the watermark are late
-and are not counted. Each micro-batch appends the keys seen for the first time
-as count increments, written under its own batch id, so a batch replayed after
-a restart replaces its own increments instead of adding to them.
+"""Package counts, daily mix, late rows and hourly loads from the shipped-item stream.
+
+A row is on time when it landed before ``late_days`` full days had passed since midnight of
+its ship day. That depends on the row alone, never on how files are batched. On-time rows are
+de-duplicated by (warehouse, day, label, package key) in state that is spread by the key's
+hash; a watermark on the ship day, well behind the lateness limit, only lets state go. Rows
+that are too late go to a table of their own. Each micro-batch writes under its own batch id,
+so a batch replayed after a restart replaces what it wrote before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from shipplan.functions import package_key, speed_label, trimmed_warehouse
 from shipplan.operators.mix import MAPPING_KEYS, outbound_mapping, with_share
+from shipplan.schemas import SHIPMENT_ITEMS
 
 GROUP = ["warehouse", "ship_day", "ship_option_group"]
+_COUNTS = "warehouse string, ship_day date, ship_option_group string, sub_total long, batch_id int"
 
 
-def first_seen_keys(items: DataFrame, options: DataFrame, *, legal_entity: int, lateness: str) -> DataFrame:
-    """Streaming rows of (warehouse, ship_day, label, package_key) the first time each is seen."""
-    mapping = outbound_mapping(options)
+LATE_DAYS = 3
+#: How far behind the latest ship day de-duplication state is kept: the lateness limit and
+#: the time that one landing file may span.
+STATE_KEPT = "10 days"
+
+
+def on_time(late_days: int = LATE_DAYS) -> Column:
+    """Whether a row landed before the end of its lateness limit."""
+    return F.col("loaded_at") < F.date_add("ship_day", late_days).cast("timestamp_ntz")
+
+
+def first_seen_keys(
+    items: DataFrame, options: DataFrame, *, legal_entity: int, late_days: int = LATE_DAYS, state_kept: str = STATE_KEPT
+) -> DataFrame:
+    """On-time streaming rows of (warehouse, ship_day, label, package_key) the first time each is seen."""
     matched = (
-        items.where(F.col("legal_entity_id") == F.lit(legal_entity))
-        .join(F.broadcast(mapping), MAPPING_KEYS, "inner")
+        items.where((F.col("legal_entity_id") == F.lit(legal_entity)) & on_time(late_days))
+        .join(outbound_mapping(options), MAPPING_KEYS, "inner")
         .select(
             trimmed_warehouse().alias("warehouse"),
             "ship_day",
@@ -35,42 +49,77 @@ def first_seen_keys(items: DataFrame, options: DataFrame, *, legal_entity: int,
             F.col("ship_day").cast("timestamp").alias("event_time"),
         )
     )
-    return matched.withWatermark("event_time", lateness).dropDuplicates([*GROUP, "package_key", "event_time"])
+    return matched.withWatermark("event_time", state_kept).dropDuplicates([*GROUP, "package_key", "event_time"])
 
 
-def write_increments(path: str):
-    """foreachBatch sink: the batch's new keys counted per group, under the batch id."""
+def write_by_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's rows under its id, replacing what an earlier try left."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy(*GROUP)
-            .agg(F.count("package_key").alias("sub_total"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
 
-    return sink
+def _start(rows: DataFrame, sink, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink).start()
 
 
 def start_group_counts(
-    items: DataFrame, options: DataFrame, *, legal_entity: int, lateness: str, path: str, checkpoint: str
-):
-    """Start the streaming package counts; increments land in ``path``."""
-    keys = first_seen_keys(items, options, legal_entity=legal_entity, lateness=lateness)
-    return (
-        keys.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_increments(path))
-        .start()
+    items: DataFrame, options: DataFrame, *, legal_entity: int, path: str, checkpoint: str, mix_path: str | None = None,
+    warehouse: str = "", **limits,
+) -> StreamingQuery:
+    """Start the streaming package counts; increments land in ``path``.
+
+    With ``mix_path``, the mix of ``warehouse`` on the days a micro-batch touched is written
+    there, by day and label, in place of the days' earlier rows.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*GROUP).agg(F.count("package_key").alias("sub_total"))
+        write_by_batch(counts, batch_id, path)
+        if mix_path:
+            spark = batch.sparkSession
+            written = spark.read.schema(_COUNTS).parquet(path)
+            touched = written.where(F.col("batch_id") == batch_id).select("ship_day").distinct()
+            mix = daily_mix_from_counts(read_group_counts(spark, path).join(touched, "ship_day", "left_semi"), warehouse)
+            mix.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ship_day").parquet(mix_path)
+
+    return _start(first_seen_keys(items, options, legal_entity=legal_entity, **limits), sink, checkpoint)
+
+
+def start_late_rows(items: DataFrame, *, path: str, checkpoint: str, late_days: int = LATE_DAYS) -> StreamingQuery:
+    """Append rows past the lateness limit, unchanged, with their delay in calendar days."""
+    delay = F.date_diff(F.to_date("loaded_at"), "ship_day").alias("delay_days")
+    late = items.where(~on_time(late_days)).select("*", delay)
+    return _start(late, lambda batch, batch_id: write_by_batch(batch, batch_id, path), checkpoint)
+
+
+def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
+    columns = T.StructType([*SHIPMENT_ITEMS.fields, T.StructField("delay_days", T.IntegerType())])
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
+def start_package_counts(items: DataFrame, *, path: str, checkpoint: str) -> StreamingQuery:
+    """Rows per package, warehouse and day of each micro-batch, without a lateness limit."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.groupBy(trimmed_warehouse().alias("warehouse"), "ship_day", package_key().alias("package_key"))
+        write_by_batch(keys.agg(F.count(F.lit(1)).alias("n_rows")), batch_id, path)
+
+    return _start(items, sink, checkpoint)
+
+
+def read_package_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct packages and all rows per warehouse and ship day over the batches so far."""
+    return spark.read.parquet(path).groupBy("warehouse", "ship_day").agg(
+        F.count_distinct("package_key").alias("n_packages"), F.sum("n_rows").cast("long").alias("n_rows")
     )
 
 
 def read_group_counts(spark: SparkSession, path: str) -> DataFrame:
     """Current counts: the increments of all committed batches added up per group."""
-    inc = spark.read.parquet(path)
+    inc = spark.read.schema(_COUNTS).parquet(path)
     return inc.groupBy(*GROUP).agg(F.sum("sub_total").cast("long").alias("sub_total"))
 
 
@@ -80,34 +129,22 @@ def daily_mix_from_counts(counts: DataFrame, warehouse: str) -> DataFrame:
     return with_share(site).select("ship_day", "ship_option_group", "sub_total", "p")
 
 
-def start_hourly_loads(items: DataFrame, *, path: str, checkpoint: str):
-    """Rows and units landed per hour of load time, kept in the checkpointed aggregation state.
+def start_hourly_loads(items: DataFrame, *, path: str, checkpoint: str) -> StreamingQuery:
+    """Rows, units and late rows landed per hour of load time, kept in checkpointed state.
 
-    Update mode emits the hours a micro-batch changed; they are appended under the
-    batch id and ``read_hourly_loads`` takes each hour's latest row.
+    Update mode emits the hours a micro-batch changed; they are written under the batch id
+    and ``read_hourly_loads`` takes each hour's latest row. A row counts as late here when its
+    ship day lies two or more days before the day it landed.
     """
-    hourly = items.groupBy(F.date_trunc("hour", "loaded_at").alias("load_hour")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("quantity").cast("long").alias("units")
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return (
-        hourly.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .start()
+    hourly = items.groupBy(F.date_trunc("hour", "loaded_at").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.count_if(F.date_diff(F.to_date("loaded_at"), "ship_day") >= 2).alias("n_late"),
     )
+    return _start(hourly, lambda batch, batch_id: write_by_batch(batch, batch_id, path), checkpoint, "update")
 
 
 def read_hourly_loads(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.parquet(path)
-    latest = rows.groupBy("load_hour").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["load_hour", "batch_id"]).select("load_hour", "n_rows", "units")
+    values = F.struct("n_rows", "units", "n_late")
+    latest = spark.read.parquet(path).groupBy("window_start").agg(F.max_by(values, "batch_id").alias("v"))
+    return latest.select("window_start", "v.*")
