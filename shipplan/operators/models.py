@@ -32,22 +32,30 @@ def published_forecast(
     )
 
 
-def seasonal_volume(daily: DataFrame, *, as_of: date, targets: list[date], weeks: int = 4) -> DataFrame:
-    """Predict daily volume as the mean of the last ``weeks`` same weekdays before ``as_of``.
+def seasonal_volume(daily: DataFrame, *, as_of: date, targets: list[date]) -> DataFrame:
+    """Predict daily volume from all days before ``as_of``: a straight trend times a weekday factor.
 
-    ``daily`` has (warehouse, ship_day, actual). Each training day is offered to
-    the horizon days of its weekday (a fan-out bounded by the horizon length);
-    the most recent ``weeks`` of them are averaged.
+    ``daily`` has (warehouse, ship_day, actual). A weekday's factor is its mean over the
+    warehouse's mean; the trend is the least-squares line through the days divided by
+    their factors. With a single day the line is flat.
     """
-    train = daily.where(F.col("ship_day") < F.lit(as_of))
-    horizon = F.array(*[F.lit(d) for d in targets])
-    cand = train.select("warehouse", "ship_day", "actual", F.explode(horizon).alias("target_date")).where(
-        F.weekday("ship_day") == F.weekday("target_date")
+    site, weekday = Window.partitionBy("warehouse"), Window.partitionBy("warehouse", "weekday")
+    days = (
+        daily.where((F.col("ship_day") < F.lit(as_of)) & (F.col("actual") > 0))
+        .withColumn("weekday", F.weekday("ship_day"))
+        .withColumn("factor", F.avg("actual").over(weekday) / F.avg("actual").over(site))
+        .withColumn("level", F.col("actual") / F.col("factor"))
+        .withColumn("t", F.date_diff("ship_day", F.lit(as_of)).cast("double"))
+        .withColumn("slope", F.coalesce(F.regr_slope("level", "t").over(site), F.lit(0.0)))
+        .withColumn("start", F.avg("level").over(site) - F.col("slope") * F.avg("t").over(site))
+        .withColumn("n_days", F.count(F.lit(1)).over(site))
     )
-    w = Window.partitionBy("warehouse", "target_date").orderBy(F.desc("ship_day"))
-    recent = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= weeks)
-    return recent.groupBy("warehouse", "target_date").agg(
-        F.avg("actual").alias("predicted"), F.count(F.lit(1)).alias("n_weeks")
+    fitted = days.groupBy("warehouse", "weekday").agg(*[F.first(c).alias(c) for c in ("factor", "slope", "start", "n_days")])
+    trend = F.col("start") + F.col("slope") * F.date_diff("target_date", F.lit(as_of))
+    return (
+        fitted.withColumn("target_date", F.explode(F.array(*[F.lit(d) for d in targets])))
+        .where(F.weekday("target_date") == F.col("weekday"))
+        .select("warehouse", "target_date", (F.greatest(trend, F.lit(0.0)) * F.col("factor")).alias("predicted"), "n_days")
     )
 
 

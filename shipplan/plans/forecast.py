@@ -60,14 +60,14 @@ def forecast_vintage_spread(spark: SparkSession, root: str, run: RunSettings = S
 def shipment_volume_forecast_model(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """In-house daily shipment forecast per warehouse for the horizon days.
 
-    Trains on history before as_of (mean of the last four same weekdays) and
-    reports, per warehouse and target day, the prediction beside the published
+    Trains on all history before as_of that had landed by then and reports, per warehouse and target day, the prediction beside the published
     forecast known on as_of and the shipments made, when history has them.
     """
     items = read_table(spark, root, "shipment_items")
     daily = FC.daily_shipments(items)
     targets = run.horizon
-    pred = models.seasonal_volume(daily, as_of=run.as_of, targets=targets)
+    known = FC.daily_shipments(items.where(F.to_date("loaded_at") <= F.lit(run.as_of)))
+    pred = models.seasonal_volume(known, as_of=run.as_of, targets=targets)
     published = models.published_forecast(
         _forecast(spark, root), metric=run.metric, flow=run.outbound_flow, as_of=run.as_of, targets=targets
     )

@@ -1,7 +1,8 @@
 """Approximate jobs against exact counts, and the models against brute-force versions."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -83,22 +84,30 @@ def test_smoothing_matches_the_recursion(spark, data_dir):
         assert got[k][0] == pytest.approx(s, rel=1e-9, abs=1e-12) and got[k][1] == n
 
 
-def test_volume_model_matches_brute_force_and_beats_naive(spark, data_dir):
+def test_volume_model_matches_brute_force_and_beats_last_week(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     items = read_table(spark, root, "shipment_items").toPandas()
     items["warehouse"] = items["warehouse_id"].str.rstrip(" ")
-    daily = items.groupby(["warehouse", "ship_day"])["fulfillment_shipment_id"].nunique().reset_index()
     as_of = date(2026, 3, 20)
+    known = items[pd.to_datetime(items.loaded_at).dt.date <= as_of]
+    daily = known.groupby(["warehouse", "ship_day"])["fulfillment_shipment_id"].nunique().rename("n").reset_index()
+    daily = daily[daily.ship_day < as_of]
+    daily["weekday"] = pd.to_datetime(daily.ship_day).dt.weekday
+    daily["t"] = [(d - as_of).days for d in daily.ship_day]
     got = forecast.shipment_volume_forecast_model(spark, root).toPandas()
     assert len(got) > 0
+    error = last_week_error = 0
     for r in got.itertuples():
-        past = daily[(daily.warehouse == r.warehouse) & (daily.ship_day < as_of)]
-        same = past[pd.to_datetime(past.ship_day).dt.weekday == r.target_date.weekday()]
-        same = same.sort_values("ship_day").tail(4)
-        assert r.predicted == pytest.approx(same["fulfillment_shipment_id"].mean())
-    held = got.dropna(subset=["actual"])
-    mape = (abs(held.predicted - held.actual) / held.actual).mean()
-    assert mape < 0.5
+        past = daily[daily.warehouse == r.warehouse]
+        factor = past.groupby("weekday").n.mean() / past.n.mean()
+        slope, start = np.polyfit(past.t, past.n / past.weekday.map(factor), 1)
+        expected = (start + slope * (r.target_date - as_of).days) * factor[r.target_date.weekday()]
+        assert r.predicted == pytest.approx(max(expected, 0))
+        before = past[past.ship_day == r.target_date - timedelta(days=7)].n
+        if r.actual == r.actual and len(before):
+            error += abs(r.predicted - r.actual)
+            last_week_error += abs(before.iloc[0] - r.actual)
+    assert 0 < error < last_week_error
 
 
 def test_mix_model_shares_sum_to_one(spark, data_dir):
