@@ -142,11 +142,12 @@ def demand_without_history(spark: SparkSession, root: str, run: RunSettings = ST
 def sample_date_fallback(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """First earlier same-weekday day (up to eight weeks back) that has matched history."""
     items, options = _tables(spark, root, "shipment_items", "option_groups")
+    weeks = 8
+    days = [d - timedelta(weeks=k) for d in run.sample_days for k in range(weeks + 1)]
     matched = M.matched_items(
-        items, options, warehouse=run.warehouse, legal_entity=run.legal_entity, group_types=run.group_types
+        items, options, warehouse=run.warehouse, legal_entity=run.legal_entity, days=days, group_types=run.group_types
     )
-    return D.fallback_sample_date(sampled_horizon(spark, root, run), matched.select("ship_day"))
-
+    return D.fallback_sample_date(sampled_horizon(spark, root, run), matched.select("ship_day"), max_weeks_back=weeks)
 
 
 def warehouse_own_mix_allocation(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
