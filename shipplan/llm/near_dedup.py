@@ -10,7 +10,8 @@ Bands of the sketch bring similar documents into common buckets. Within a bucket
 documents are joined by the tree of their most similar sketches. Its edges are checked
 on the full sets, and the confirmed links give components. As a sketch only estimates
 similarity, a second pass checks every pair of a bucket that may still join two
-different components; by then these are few.
+different components; by then these are few. Large buckets are compared slice by slice,
+and the slices of their largest component are not compared with each other.
 """
 
 from __future__ import annotations
@@ -27,44 +28,50 @@ from shipplan.llm.components import connected_components
 from shipplan.llm.hashing import mix, shingle_set
 from shipplan.llm.tables import written
 
+#: Bins of a sketch; the first ``BANDS * ROWS`` also form the bands.
+BINS = 512
 #: At a similarity of 0.8 two documents miss each other in all bands once in 150,000 pairs.
 BANDS, ROWS = 30, 5
-#: Documents compared within a bucket; larger buckets are dealt out at random, anew for
-#: each band, to parts of about this size.
+#: Documents of a bucket that are compared at once.
 BUCKET = 1024
-#: How far below the threshold the sketch's estimate may lie for a pair to be checked: four
-#: standard deviations for the tree, 2.5 for the many pairs of the second pass.
-TREE_SLACK, ACROSS_SLACK = 0.13, 0.08
+#: How far below the threshold the sketch's estimate may lie for a pair to be checked: about four
+#: standard deviations, for the tree by the bins of the bands and across components by all bins.
+TREE_SLACK, ACROSS_SLACK = 0.13, 0.07
 #: Up to so many identifiers (16 MB) are sent to all executors to pick texts; beyond, texts are shuffled.
 SENT_IDS = 1 << 21
 #: Shingle sets that a task keeps for the next pairs.
 KEPT_SETS = 2000
 
-_BINS = BANDS * ROWS
-_SEEDS = mix(np.arange(1, 2 * _BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BANDED = BANDS * ROWS
+_SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def similarity_sketch(items: np.ndarray) -> np.ndarray:
-    """The ``BANDS * ROWS`` bins of a non-empty array of distinct hashes."""
+    """The ``BINS`` bins of a non-empty array of distinct hashes."""
     empty = np.uint64(2**64 - 1)
-    bins = np.full(_BINS, empty)
-    for turn in range(2 * _BINS):
-        h = mix(items ^ _SEEDS[turn])
+    bins = np.full(BINS, empty)
+
+    def values(turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        h = mix(items ^ _SEEDS[turns, None])
         # The round comes first in a value, so later rounds only reach empty bins.
-        value = (np.uint64(turn) << np.uint64(54)) | (h >> np.uint64(10))
-        if turn < _BINS:
-            np.minimum.at(bins, (h & np.uint64(0xFFFFFFFF)) % np.uint64(_BINS), value)
-        elif bins[turn - _BINS] == empty:
-            bins[turn - _BINS] = value.min()
+        return h, (turns[:, None].astype(np.uint64) << np.uint64(54)) | (h >> np.uint64(10))
+
+    # Small sets need many rounds, so several are thrown at once.
+    step = -(-4 * BINS // len(items))
+    for turn in range(0, BINS, step):
+        h, value = values(np.arange(turn, min(turn + step, BINS)))
+        np.minimum.at(bins, ((h & np.uint64(0xFFFFFFFF)) % np.uint64(BINS)).ravel(), value.ravel())
         if not (bins == empty).any():
-            break
+            return bins
+    left = np.flatnonzero(bins == empty)
+    bins[left] = values(BINS + left)[1].min(axis=1)
     return bins
 
 
 def _sketches(width: int):
     factors = _SEEDS[:ROWS] | np.uint64(1)
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                        ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
+                        ("bands", pa.list_(pa.int64())), ("sketch", pa.binary()), ("marks", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,13 +79,14 @@ def _sketches(width: int):
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 items = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"", width)
                 if not len(items):
-                    rows.append((doc, 0, None, [], None))
+                    rows.append((doc, 0, None, [], None, None))
                     continue
                 bins = similarity_sketch(items)
-                keys = mix((bins.reshape(BANDS, ROWS) * factors).sum(1) + _SEEDS[:BANDS])
+                keys = mix((bins[:_BANDED].reshape(BANDS, ROWS) * factors).sum(1) + _SEEDS[:BANDS])
                 both = np.array([items.sum(), mix(items ^ _SEEDS[0]).sum(), len(items)], np.uint64)
-                rows.append((doc, len(items), both.tobytes(), keys.view(np.int64), mix(bins).astype(np.uint8).tobytes()))
-            columns = list(zip(*rows)) if rows else [[]] * 5
+                rows.append((doc, len(items), both.tobytes(), keys.view(np.int64), mix(bins).astype(np.uint8).tobytes(),
+                             keys.astype(np.uint32).tobytes()))
+            columns = list(zip(*rows)) if rows else [[]] * 6
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return run
@@ -95,41 +103,78 @@ def _tree(sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
         closer = left & (same > best)
         best[closer], other[closer] = same[closer], at
         at = int(np.argmax(np.where(left, best, -2)))
-        if best[at] >= least * _BINS:
+        if best[at] >= least * _BANDED:
             edges.append((at, int(other[at])))
     return edges
 
 
-def _across(sketches: np.ndarray, group: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """All pairs of rows in different groups whose sketches agree in a share of ``least`` or more."""
+def _across(sketches: np.ndarray, group: np.ndarray, slices: np.ndarray, marks: np.ndarray, key: int, least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of rows in different groups whose sketches agree in a share of ``least`` or more.
+
+    Rows of two slices are only compared with the other slice. Of all bands that two rows
+    share, only the first gives the pair.
+    """
+    mark, one_slice = np.uint32(key & 0xFFFFFFFF), slices.min() == slices.max()
     for i in range(1, len(sketches)):
-        others = np.flatnonzero(group[:i] != group[i])
-        same = np.count_nonzero(sketches[others] == sketches[i], axis=1)
-        for j in others[same >= least * _BINS]:
+        others = np.flatnonzero((group[:i] != group[i]) & (one_slice | (slices[:i] != slices[i])))
+        others = others[np.count_nonzero(sketches[others] == sketches[i], axis=1) >= least * BINS]
+        shared = marks[others] == marks[i]
+        for j in others[marks[i][shared.argmax(axis=1)] == mark]:
             yield i, int(j)
 
 
-def _bucket_pairs(least: float, across: bool):
-    """Pairs to check for rows sorted by ``key, part``: the tree's, or all across groups."""
+def _grouped_pairs(pairs, n_keys: int):
+    """Runs ``pairs(key, rows)`` on each group of rows with the same first ``n_keys`` columns."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def pairs(rows: list[tuple]) -> list[tuple[int, int]]:
-        if len(rows) < 2:
-            return []
-        docs, groups, sketches = zip(*rows)
-        grid = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(docs), _BINS)
-        edges = _across(grid, np.array(groups), least) if across else _tree(grid, least)
-        return [(min(docs[i], docs[j]), max(docs[i], docs[j])) for i, j in edges]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, bucket in groupby(rows, key=lambda row: row[:2]):
-            if found := pairs([row[2:] for row in bucket]):
+        for key, bucket in groupby(rows, key=lambda row: row[:n_keys]):
+            docs, *columns = zip(*(row[n_keys:] for row in bucket))
+            found = [(min(docs[i], docs[j]), max(docs[i], docs[j])) for i, j in pairs(key, *columns)]
+            if found:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
 
     return run
 
 
+def _tree_pairs(least: float):
+    def pairs(key: tuple, sketches: tuple) -> list[tuple[int, int]]:
+        return _tree(np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, _BANDED), least)
+
+    return _grouped_pairs(pairs, 2)
+
+
+def _across_pairs(least: float):
+    def pairs(key: tuple, groups: tuple, slices: tuple, sketches: tuple, marks: tuple) -> Iterator[tuple[int, int]]:
+        grid = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BINS)
+        bands = np.frombuffer(b"".join(marks), np.uint32).reshape(-1, BANDS)
+        return _across(grid, np.array(groups), np.array(slices), bands, key[0], least)
+
+    return _grouped_pairs(pairs, 3)
+
+
+def _cells(member: DataFrame) -> DataFrame:
+    """``key, low, high, doc_id, group_id, slice`` of all buckets (``key, doc_id, group_id``) with several groups.
+
+    Every two rows of a bucket meet in one cell, unless both belong to its largest group.
+    """
+    sizes = member.groupBy("key", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sizes.groupBy("key").agg(
+        F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("group_id", F.struct("n", "group_id")).alias("top"), F.count(F.lit(1)).alias("groups")
+    )
+    rows = member.join(sizes.where("groups > 1").drop("groups"), "key")
+    small, top = F.col("size") <= BUCKET, F.col("group_id") == F.col("top")
+    n_top = F.when(small, 0).otherwise(F.ceil(F.col("most") / BUCKET)).cast("int")
+    n_rest = F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("most")) / BUCKET)).cast("int")
+    dealt = F.xxhash64("doc_id", "key")
+    rows = rows.select("key", "doc_id", "group_id", n_top.alias("n_top"), n_rest.alias("n_rest"), (top & ~small).alias("is_top"), dealt.alias("dealt"))
+    own = F.when(F.col("is_top"), F.pmod("dealt", "n_top")).otherwise(F.col("n_top") + F.pmod("dealt", "n_rest")).cast("int")
+    others = F.sequence(F.when(F.col("is_top"), F.col("n_top")).otherwise(0), F.col("n_top") + F.col("n_rest") - 1)
+    rows = rows.select("key", "doc_id", "group_id", own.alias("slice"), F.explode(others).alias("other"))
+    return rows.select("key", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "doc_id", "group_id", "slice")
+
+
 def _confirmed(width: int, threshold: float):
     percent = round(100 * threshold)
 
@@ -169,32 +214,15 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     sketches = written(
-        texts.mapInArrow(_sketches(width), "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"),
+        texts.mapInArrow(_sketches(width), "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary, marks binary"),
         "sketches",
     )
     sets = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     nodes = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = written(nodes.select("doc_id", F.explode("bands").alias("key")), "bands")
 
-    def checked(groups: DataFrame, across: bool) -> DataFrame:
-        """Confirmed links between nodes of different ``groups`` (``doc_id, group_id``)."""
-        member = banded.join(groups, "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")
-        )
-        buckets = member.groupBy("key").agg(
-            F.count(F.lit(1)).alias("size"), F.min("group_id").alias("least"), F.max("group_id").alias("most")
-        )
-        buckets = (
-            member.join(buckets.where("least < most"), "key")
-            .withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("size") / BUCKET)))
-            .join(nodes.select("doc_id", "sketch"), "doc_id")
-            .select("key", "part", "doc_id", "group_id", "sketch")
-            .repartition("key", "part")
-            .sortWithinPartitions("key", "part", "doc_id")
-        )
-        pairs = written(
-            buckets.mapInArrow(_bucket_pairs(threshold - (ACROSS_SLACK if across else TREE_SLACK), across), "a long, b long").distinct(), "pairs"
-        )
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "pairs")
         needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
         needed = F.broadcast(needed) if needed.count() <= SENT_IDS else needed
         needed = written(texts.join(needed, "doc_id", "left_semi"), "pair-texts")
@@ -204,9 +232,27 @@ def near_duplicates(
             .mapInArrow(_confirmed(width, threshold), "a long, b long")
         )
 
-    alone = nodes.select("doc_id", F.col("doc_id").alias("group_id")).limit(0)
-    groups = connected_components(checked(alone, across=False)).toDF("doc_id", "group_id")
-    components = connected_components(groups.union(checked(groups, across=True))).toDF("first_id", "component_id")
+    buckets = banded.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets = (
+        banded.join(buckets, "key")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id", "key"), F.ceil(F.col("size") / BUCKET)))
+        .join(nodes.select("doc_id", F.substring("sketch", 1, _BANDED).alias("sketch")), "doc_id")
+        .select("key", "part", "doc_id", "sketch")
+        .repartition("key", "part")
+        .sortWithinPartitions("key", "part", "doc_id")
+    )
+    links = confirmed(buckets.mapInArrow(_tree_pairs(threshold - TREE_SLACK), "a long, b long").distinct())
+    groups = connected_components(links).toDF("doc_id", "group_id")
+
+    cells = (
+        _cells(banded.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")))
+        .join(nodes.select("doc_id", "sketch", "marks"), "doc_id")
+        .select("key", "low", "high", "doc_id", "group_id", "slice", "sketch", "marks")
+        .repartition("key", "low", "high")
+        .sortWithinPartitions("key", "low", "high", "doc_id")
+    )
+    links = confirmed(cells.mapInArrow(_across_pairs(threshold - ACROSS_SLACK), "a long, b long"))
+    components = connected_components(groups.union(links)).toDF("first_id", "component_id")
     component = F.coalesce("component_id", "first_id", "doc_id")
     return (
         sketches.select("doc_id", "n_shingles", "set_key")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shipplan.llm import repeated_passages
+from shipplan.llm import near_dedup, repeated_passages
 from shipplan.llm.components import connected_components
 from shipplan.llm.exact_dedup import exact_duplicates
 from shipplan.llm.near_dedup import near_duplicates, similarity_sketch
@@ -52,8 +52,10 @@ def test_exact_duplicates(spark, texts):
             assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_near_duplicates(spark, texts):
-    for width in (2, 5):
+def test_near_duplicates(spark, texts, monkeypatch):
+    # With a small bucket size, buckets are compared in slices.
+    for width, bucket in ((2, 3), (5, near_dedup.BUCKET)):
+        monkeypatch.setattr(near_dedup, "BUCKET", bucket)
         sets = []
         for text in texts:
             w = (text or "").lower().split()
