@@ -10,7 +10,8 @@ Bands of the sketch bring similar documents into common buckets. Within a bucket
 documents are joined by the tree of their most similar sketches. Its edges are checked
 on the full sets, and the confirmed links give components. As a sketch only estimates
 similarity, a second pass checks every pair of a bucket that may still join two
-different components; by then these are few. Large buckets are compared slice by slice,
+different components. As such pairs may be many and their documents few, the documents
+are sent to the bucket, not the pairs, and one link is kept per two components. Large buckets are compared slice by slice,
 and the slices of their largest component are not compared with each other.
 """
 
@@ -123,35 +124,78 @@ def _across(sketches: np.ndarray, group: np.ndarray, slices: np.ndarray, marks:
             yield i, int(j)
 
 
-def _grouped_pairs(pairs, n_keys: int):
-    """Runs ``pairs(key, rows)`` on each group of rows with the same first ``n_keys`` columns."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _tree_pairs(least: float):
+    """Pairs to check for rows sorted by ``key, part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for key, bucket in groupby(rows, key=lambda row: row[:n_keys]):
-            docs, *columns = zip(*(row[n_keys:] for row in bucket))
-            found = [(min(docs[i], docs[j]), max(docs[i], docs[j])) for i, j in pairs(key, *columns)]
-            if found:
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
+        for _, bucket in _buckets(batches, 2):
+            docs, sketches = zip(*(row[2:] for row in bucket))
+            edges = _tree(np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, _BANDED), least)
+            if edges:
+                yield _links((min(docs[i], docs[j]), max(docs[i], docs[j])) for i, j in edges)
 
     return run
 
 
-def _tree_pairs(least: float):
-    def pairs(key: tuple, sketches: tuple) -> list[tuple[int, int]]:
-        return _tree(np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, _BANDED), least)
+def _buckets(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Rows grouped by their first ``n_keys`` columns, by which they are sorted."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    return groupby(rows, key=lambda row: row[:n_keys])
+
+
+def _links(pairs: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, pa.int64()) for c in zip(*pairs)], names=["a", "b"])
+
+
+def _cell_pairs(rows: list[tuple], least: float) -> Iterator[tuple[int, int]]:
+    key, _, _, _, groups, slices, sketches, marks = list(zip(*rows))[:8]
+    grid = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BINS)
+    bands = np.frombuffer(b"".join(marks), np.uint32).reshape(-1, BANDS)
+    return _across(grid, np.array(groups), np.array(slices), bands, key[0], least)
+
+
+def _candidates(least: float):
+    """Of the rows of each cell, those that form a pair to check."""
+    schema = pa.schema([("key", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("doc_id", pa.int64()),
+                        ("group_id", pa.int64()), ("slice", pa.int32()), ("sketch", pa.binary()), ("marks", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, cell in _buckets(batches, 3):
+            rows = list(cell)
+            paired = np.zeros(len(rows), bool)
+            for i, j in _cell_pairs(rows, least):
+                paired[[i, j]] = True
+            if paired.any():
+                columns = zip(*(rows[i] for i in np.flatnonzero(paired)))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
-    return _grouped_pairs(pairs, 2)
+    return run
+
+
+def _joined_groups(width: int, threshold: float, least: float):
+    """Links between the groups of each cell, checked on full sets; none between groups already joined there."""
+    percent = round(100 * threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, cell in _buckets(batches, 3):
+            rows = list(cell)
+            sets = [shingle_set(row[8], width) for row in rows]
+            joined = {row[4]: row[4] for row in rows}
+            links = []
+            for i, j in _cell_pairs(rows, least):
+                one, two = joined[rows[i][4]], joined[rows[j][4]]
+                if one != two and _similar(sets[i], sets[j], percent):
+                    joined = {group: one if to == two else to for group, to in joined.items()}
+                    links.append((rows[i][3], rows[j][3]))
+            if links:
+                yield _links(links)
 
+    return run
 
-def _across_pairs(least: float):
-    def pairs(key: tuple, groups: tuple, slices: tuple, sketches: tuple, marks: tuple) -> Iterator[tuple[int, int]]:
-        grid = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, BINS)
-        bands = np.frombuffer(b"".join(marks), np.uint32).reshape(-1, BANDS)
-        return _across(grid, np.array(groups), np.array(slices), bands, key[0], least)
 
-    return _grouped_pairs(pairs, 3)
+def _similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(two) - common)
 
 
 def _cells(member: DataFrame) -> DataFrame:
@@ -191,9 +235,7 @@ def _confirmed(width: int, threshold: float):
         for batch in batches:
             good = []
             for a, b, text_a, text_b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["text_a"], batch["text_b"]):
-                one, two = set_of(a, text_a), set_of(b, text_b)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                good.append(100 * common >= percent * (len(one) + len(two) - common))
+                good.append(_similar(set_of(a, text_a), set_of(b, text_b), percent))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return run
@@ -221,16 +263,10 @@ def near_duplicates(
     nodes = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     banded = written(nodes.select("doc_id", F.explode("bands").alias("key")), "bands")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
-        needed = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-        needed = F.broadcast(needed) if needed.count() <= SENT_IDS else needed
-        needed = written(texts.join(needed, "doc_id", "left_semi"), "pair-texts")
-        return (
-            pairs.join(needed.toDF("b", "text_b"), "b")
-            .join(needed.toDF("a", "text_a"), "a")
-            .mapInArrow(_confirmed(width, threshold), "a long, b long")
-        )
+    def texts_of(ids: DataFrame) -> DataFrame:
+        ids = written(ids.distinct(), "pair-ids")
+        ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+        return written(texts.join(ids, "doc_id", "left_semi"), "pair-texts")
 
     buckets = banded.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = (
@@ -241,17 +277,31 @@ def near_duplicates(
         .repartition("key", "part")
         .sortWithinPartitions("key", "part", "doc_id")
     )
-    links = confirmed(buckets.mapInArrow(_tree_pairs(threshold - TREE_SLACK), "a long, b long").distinct())
+    pairs = written(buckets.mapInArrow(_tree_pairs(threshold - TREE_SLACK), "a long, b long").distinct(), "pairs")
+    needed = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = (
+        pairs.join(needed.toDF("b", "text_b"), "b")
+        .join(needed.toDF("a", "text_a"), "a")
+        .mapInArrow(_confirmed(width, threshold), "a long, b long")
+    )
     groups = connected_components(links).toDF("doc_id", "group_id")
 
+    cell, least = ["key", "low", "high"], threshold - ACROSS_SLACK
     cells = (
         _cells(banded.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("group_id", "doc_id").alias("group_id")))
         .join(nodes.select("doc_id", "sketch", "marks"), "doc_id")
-        .select("key", "low", "high", "doc_id", "group_id", "slice", "sketch", "marks")
-        .repartition("key", "low", "high")
-        .sortWithinPartitions("key", "low", "high", "doc_id")
+        .select(*cell, "doc_id", "group_id", "slice", "sketch", "marks")
+    )
+    cells = written(
+        cells.repartition(*cell).sortWithinPartitions(*cell, "doc_id").mapInArrow(_candidates(least), cells.schema), "candidates"
+    )
+    links = (
+        cells.join(texts_of(cells.select("doc_id")), "doc_id")
+        .select(*cells.columns, "text")
+        .repartition(*cell)
+        .sortWithinPartitions(*cell, "doc_id")
+        .mapInArrow(_joined_groups(width, threshold, least), "a long, b long")
     )
-    links = confirmed(cells.mapInArrow(_across_pairs(threshold - ACROSS_SLACK), "a long, b long"))
     components = connected_components(groups.union(links)).toDF("first_id", "component_id")
     component = F.coalesce("component_id", "first_id", "doc_id")
     return (
