@@ -146,6 +146,18 @@ def test_near_duplicate_vectors(spark):
         assert (row.n_links, row.component_id) == (len(near.get(row.vec_id, ())), min(reached))
 
 
+def test_links_of_a_dense_group_over_many_lists(spark):
+    # One group of different vectors, in more lists than a slice holds, and others far from it.
+    r = np.random.default_rng(8)
+    x = np.concatenate([r.normal(size=16) + r.normal(size=(4600, 16)) * 0.2, r.normal(size=(20, 16))])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = (x @ x.T >= 0.93).sum(1) - 1
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {row.vec_id: row for row in near_duplicate_vectors(data).collect()}
+    assert [got[i].n_links for i in range(len(x))] == want.tolist() and want.max() > 3000
+    assert all(got[i].component_id == 0 for i in np.flatnonzero(x @ x[0] >= 0.93))
+
+
 def test_empty_tables(spark):
     empty = docs_of(spark, ["x"]).where("false")
     assert exact_duplicates(empty).count() == near_duplicates(empty).count() == remove_repeats(empty).count() == 0
