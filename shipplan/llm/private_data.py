@@ -31,6 +31,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Every base span holds one of these; the further kinds need neither.
 _ANY = re.compile(r"[0-9@]")
 _MORE = {
     "secret": re.compile(
@@ -138,9 +139,7 @@ def _candidate(text: str, kind: int, start: int, end: int) -> tuple[int, int, in
 
 def candidates(text: str) -> list[tuple[int, int, int, int]]:
     """All candidate spans; those of the further kinds only where no base span is, and no placeholder."""
-    if not _ANY.search(text):
-        return []
-    base = base_spans(text)
+    base = base_spans(text) if _ANY.search(text) else []
     out = [_candidate(text, *span) for span in base]
     taken = sorted((start, end) for _, start, end in base)
     for name, pattern in _MORE.items():

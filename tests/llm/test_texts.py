@@ -63,6 +63,13 @@ def test_private_data_learns_without_marks(spark):
     assert all(found[i] == ["secret"] for i in range(20)) and found[20] == found[21] == []
 
 
+def test_private_data_without_digits():
+    # Made-up address and password.
+    for text, kind, span in [("write to john [at] example [dot] com", "spelled_email", "john [at] example [dot] com"),
+                             ("password = correcthorsebattery", "secret", "correcthorsebattery")]:
+        assert [(private_data.KINDS[k], text[a:b]) for k, a, b, _ in private_data.candidates(text)] == [(kind, span)]
+
+
 def test_languages(spark):
     r = random.Random(3)
     words = {"aa": "the and with stone river cold".split(), "bb": "der und mit stein fluß kälte".split()}
