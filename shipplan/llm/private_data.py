@@ -35,8 +35,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
 _MORE = {
     "secret": re.compile(
-        r"(?i)(?<![a-z])(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\"?\s{0,3}[=:]\s{0,3}[\"']?(?P<span>[^\s\"']{8,200})"
-        r"|(?<![a-z0-9])(?P<key>(?-i:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9_-]{12,80})"),
+        r"(?i)(?<![a-z])(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\"?\s{0,3}[=:]\s{0,3}[\"']?(?P<span>[^\s\"']{8,})"
+        r"|(?<![a-z0-9])(?P<key>(?-i:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9_-]{12,})"),
     "local_phone": re.compile(r"(?<![+0-9.(-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
     "id_number": re.compile(r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![0-9A-Za-z-])"),
     "spelled_email": re.compile(r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40} ?[\[(]at[\])] ?[a-z0-9-]{2,40} ?[\[(]dot[\])] ?[a-z]{2,10}(?![a-z])"),

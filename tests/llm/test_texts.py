@@ -70,6 +70,13 @@ def test_private_data_without_digits():
         assert [(private_data.KINDS[k], text[a:b]) for k, a, b, _ in private_data.candidates(text)] == [(kind, span)]
 
 
+def test_long_secrets_are_whole():
+    # Made-up secrets.
+    value = "aB3_dE6-" * 60
+    for before, secret in (("token=", value), ("uses ", "sk-" + value)):
+        assert [c[1:3] for c in private_data.candidates(f"{before}{secret} here")] == [(len(before), len(before + secret))]
+
+
 def test_languages(spark):
     r = random.Random(3)
     words = {"aa": "the and with stone river cold".split(), "bb": "der und mit stein fluß kälte".split()}
