@@ -12,7 +12,8 @@ from __future__ import annotations
 
 NAME, VERSION, OR_LATER, NOTICE = 1, 2, 3, 4
 
-_V = r"(?:version |v |v)?"
+# What stands between a name and its version, as in "gpl version 3", "gpl v3", "gpl 3" and "gplv3".
+_V = r"(?: version | ?v ?| )"
 
 # Names, headers and typical sentences, one signature each.
 SIGNATURES = [
@@ -77,7 +78,7 @@ SIGNATURES = [
     ("sspl", NAME, "server", r"server side public licen[sc]e"),
     ("busl", NAME, "business", r"business source licen[sc]e"),
     ("elastic", NAME, "elastic", r"elastic licen[sc]e"),
-    ("openrail", NAME, "rail", r"(?:creative ml |bigscience )?open ?rail(?: m| \+\+ m)?(?: licen[sc]e)?"),
+    ("openrail", NAME, "open", r"(?:creative ml |bigscience )?open ?rail(?: m| \+\+ m)?(?: licen[sc]e)?"),
     ("cc0", VERSION, "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc", NAME, "creative", r"creative commons(?: public)? licen[sc]e"),
     ("proprietary", NAME, "proprietary", r"(?:proprietary and confidential|confidential and proprietary)"),
@@ -126,8 +127,8 @@ def rules() -> list[tuple[str, int, str, str]]:
             number = v.removesuffix(".0").replace(".", " ")
             if "." not in v or v.endswith(".0"):
                 number += "(?: 0)?"
-            out.append((f"{label}-{v}", VERSION, keyword, f"{name} {_V}{number}"))
-            out.append((f"{label}-{v}-or-later", OR_LATER, "later", f"{name} {_V}{number} or (?:any |at your option any )?later(?: version)?"))
+            out.append((f"{label}-{v}", VERSION, keyword, f"{name}{_V}{number}"))
+            out.append((f"{label}-{v}-or-later", OR_LATER, "later", f"{name}{_V}{number} or (?:any |at your option any )?later(?: version)?"))
     for elements, words in CREATIVE_COMMONS.items():
         for v in CREATIVE_COMMONS_VERSIONS:
             number = v.replace(".", " ")

@@ -121,6 +121,37 @@ def test_license_suppression(spark):
     assert [sorted({d.label for d in r.detections}) for r in found] == [["lgpl-2.1"], ["cc-by-sa-4.0"], []]
 
 
+def spellings(parsed):
+    """All texts that a parsed pattern matches."""
+    out = [""]
+    for op, value in parsed:
+        match str(op):
+            case "LITERAL":
+                ends = [chr(value)]
+            case "IN":
+                ends = [chr(c) for _, c in value]
+            case "BRANCH":
+                ends = [t for branch in value[1] for t in spellings(branch)]
+            case "SUBPATTERN":
+                ends = spellings(value[3])
+            case "MAX_REPEAT":
+                ends = ["", *spellings(value[2])]
+        out = [a + b for a in out for b in ends]
+    return out
+
+
+def test_license_keywords_are_in_every_spelling():
+    for label, _, keyword, pattern in rules():
+        assert all(f" {keyword}" in f" {text}" for text in spellings(re._parser.parse(pattern))), (label, pattern)
+
+
+def test_license_names_in_one_word(spark):
+    texts = ["OpenRAIL", "CreativeML Open RAIL-M", "GPLv3", "LGPLv2.1", "AGPLv3", "GPLv2 or later", "GPL v3", "GPL 3.0"]
+    found = license_scan.scan_licenses(docs_of(spark, texts)).orderBy("doc_id").collect()
+    want = ["openrail", "openrail", "gpl-3", "lgpl-2.1", "agpl-3", "gpl-2-or-later", "gpl-3", "gpl-3"]
+    assert [[d.label for d in r.detections] for r in found] == [[label] for label in want]
+
+
 def test_source_mix(spark):
     r = random.Random(6)
     data = [(i, "w " * r.randint(0, 40), r.choice(["a", "b", "b", "b", "c", "é", None])) for i in range(3000)] + [(9000, None, None), (9001, "", "empty")]
