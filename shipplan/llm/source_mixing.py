@@ -70,8 +70,10 @@ def mix_sources(
 
     ``size`` counts the words of the text (null: 0), ``copies`` says how often the
     mix holds the document and ``taken`` is ``copies * size``. The words taken from a
-    source differ from its target by at most half of one document. Null is a source
-    of its own. Documents without words are taken as the sample finds them, at no
+    source differ from its target by at most half of one document. Documents longer
+    than all words to be drawn are set aside, so that shorter ones are drawn instead;
+    where the shorter ones are too few, only those of more than twice that length are.
+    Null is a source of its own. Documents without words are taken as the sample finds them, at no
     words; where all documents are empty all targets are 0.
 
     The running total of words along the ranking is built from totals of ``cells``
@@ -84,6 +86,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("null")).alias("src"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            _uniform(F.col(id_col), seed).alias("u"),
         ),
         "source-sizes",
     )
@@ -93,20 +96,26 @@ def mix_sources(
         rows.join(targets, "src")
         .withColumn("whole", F.floor(times))
         .withColumn("chance", times - F.col("whole"))
-        .withColumn("u", _uniform(F.col("doc_id"), seed))
         .withColumn("cell", F.floor(F.col("u") * cells))
         # Within a source the inclusion odds are equal, so the cells follow the rank.
         .withColumn("rank", F.when(F.col("chance") > 0, F.col("u") / (1 - F.col("u")) / (F.col("chance") / (1 - F.col("chance")))))
     )
+    words = F.col("chance") * F.col("source_size")
+    shorter = rows.groupBy("src").agg(F.sum(F.when(F.col("size") <= words, F.col("size")).otherwise(0)).alias("shorter"))
+    rows = (
+        rows.join(shorter, "src")
+        .withColumn("fits", F.col("size") <= words * F.when(F.col("shorter") >= words, 1).otherwise(2))
+        .withColumn("ranked", F.when(F.col("fits"), F.col("size")).otherwise(0))
+    )
     totals = (
         rows.groupBy("src", "cell")
-        .agg(F.sum("size").alias("cell_size"))
+        .agg(F.sum("ranked").alias("cell_size"))
         .withColumn("cells_before", F.sum("cell_size").over(Window.partitionBy("src").orderBy("cell")) - F.col("cell_size"))
         .drop("cell_size")
     )
     in_cell = Window.partitionBy("src", "cell").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("cells_before") + F.sum("size").over(in_cell) - F.col("size")
-    drawn = before + F.col("size") / 2 <= F.col("chance") * F.col("source_size")
+    before = F.col("cells_before") + F.sum("ranked").over(in_cell) - F.col("ranked")
+    drawn = F.col("fits") & (before + F.col("size") / 2 <= words)
     return (
         rows.join(totals, ["src", "cell"])
         .withColumn("copies", F.col("whole") + F.when((F.col("chance") > 0) & drawn, 1).otherwise(0))

@@ -178,6 +178,14 @@ def test_source_mix(spark):
     assert sorted(rows) == sorted(again)
 
 
+def test_source_mix_passes_over_long_documents(spark):
+    # The long document has 600 of 1,000 words, of which 200 are drawn.
+    docs = spark.createDataFrame([(0, "w " * 600, "a")] + [(i, "w " * 10, "a") for i in range(1, 41)], "doc_id long, text string, source string")
+    for seed in (17, 18, 19):
+        rows = source_mixing.mix_sources(docs, weights=[1], share=0.2, seed=seed).collect()
+        assert sum(r.taken for r in rows) == 200 and all(r.taken == 0 for r in rows if r.doc_id == 0)
+
+
 def test_templates():
     template = compile_template("{% for m in ms %}{% if m.r == 'a' %}{% generation %}{{ m.t | upper }}{% endgeneration %}{% else %}[{{ m.t }}]{% endif %}{% endfor %}")
     assert list(template(ms=[{"r": "a", "t": "x"}, {"r": "b", "t": None}])) == [("X", True), ("[", False), ("", False), ("]", False)]
