@@ -21,12 +21,25 @@ from shipplan.llm.tables import read_corpus, written
 LEAST_SCORE = 0.3
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: The key of a row within a stage. Identifiers of documents may repeat or be null.
+ROW = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own, written once so that it stays the same."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group (``row_key, group``) the row with the smallest identifier; null comes last."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(ROW).alias("row"))
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in one of the corpus's languages; those without any letter go."""
+    """Documents written in one of the corpus's languages; those without any letter go.
+    """
     model = language_id.train(docs.where(~language_id.held_out()))
     found = language_id.language_column(F.col("text"), model)
     return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & (found["score"] >= LEAST_SCORE))
@@ -34,20 +47,26 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with identical texts."""
-    return _chosen(docs, exact_duplicates(docs).where("kept"))
+    rows = _numbered(docs)
+    found = exact_duplicates(rows, ROW)
+    return _one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles."""
-    return _chosen(docs, near_duplicates(docs).where("kept"))
+    rows = _numbered(docs)
+    found = near_duplicates(rows, ROW)
+    return _one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    mix = mix_sources(docs, weights=MIX_WEIGHTS, share=MIX_SHARE).where("copies > 0")
-    row = F.struct(*[docs[c] for c in docs.columns])
-    taken = docs.join(mix, docs["doc_id"] == mix["doc_id"])
-    return taken.select(F.explode(F.array_repeat(row, mix["copies"].cast("int"))).alias("row")).select("row.*")
+    rows = _numbered(docs)
+    # Keys depend on how the rows are stored; identifier and text make a rerun draw the same documents.
+    mix = mix_sources(rows, ROW, weights=MIX_WEIGHTS, share=MIX_SHARE, draw=F.xxhash64("doc_id", "text"))
+    taken = rows.join(mix.where("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), ROW)
+    row = F.struct(*docs.columns)
+    return taken.select(F.explode(F.array_repeat(row, F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,6 +63,7 @@ def mix_sources(
     weights: list[float],
     share: float,
     most: float = 2.0,
+    draw: Column | None = None,
     seed: int = 17,
     cells: int = 4096,
 ) -> DataFrame:
@@ -73,7 +74,8 @@ def mix_sources(
     source differ from its target by at most half of one document. Documents longer
     than all words to be drawn are set aside, so that shorter ones are drawn instead;
     where the shorter ones are too few, only those of more than twice that length are.
-    Null is a source of its own. Documents without words are taken as the sample finds them, at no
+    Null is a source of its own. The draw depends on the identifiers, which must be
+    unique, or else on ``draw``. Documents without words are taken as the sample finds them, at no
     words; where all documents are empty all targets are 0.
 
     The running total of words along the ranking is built from totals of ``cells``
@@ -86,7 +88,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("null")).alias("src"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            _uniform(F.col(id_col), seed).alias("u"),
+            _uniform(F.col(id_col) if draw is None else draw, seed).alias("u"),
         ),
         "source-sizes",
     )

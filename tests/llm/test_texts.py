@@ -218,3 +218,20 @@ def test_corpus_pipeline(spark, data_dir):
     for name, stage in pipeline.STAGES[:-1]:
         kept = stage(spark, docs, root)
         assert kept.columns == docs.columns and 0 < kept.count(), name
+
+
+DOCS = "doc_id long, text string, lang string, source string"
+
+
+def test_pipeline_keeps_one_row_of_repeated_and_unnumbered_documents(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    texts = [" ".join(f"{w}{i}" for w in "river stone cold wind north".split()) for i in range(6)]
+    rows = [(1, texts[1], None, "a")] * 3 + [(2, texts[1], None, "a"), (3, texts[3], None, "a"), (3, texts[4], None, "a")] + [(None, texts[5], None, "a")] * 2
+    docs = spark.createDataFrame(rows + [(None, texts[0], None, "a")], DOCS)
+    want = sorted([(1, texts[1]), (3, texts[3]), (3, texts[4]), (0, texts[5]), (0, texts[0])])
+    for stage in (pipeline.without_copies, pipeline.without_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and sorted((r.doc_id or 0, r.text) for r in kept.collect()) == want
+    # The mix takes one and a half times all words, and no row more than twice.
+    mixed = [(r.doc_id, r.text) for r in pipeline.mixed(spark, docs, "").collect()]
+    assert len(mixed) in (13, 14) and all(mixed.count(r[:2]) <= 2 * rows.count(r) for r in rows)
