@@ -39,8 +39,12 @@ def _one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in one of the corpus's languages; those without any letter go.
+
+    Without any labelled document to learn from, all texts with a letter stay.
     """
     model = language_id.train(docs.where(~language_id.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.language_column(F.col("text"), model)
     return docs.where((found["lang_pred"] != language_id.UNDETERMINED) & (found["score"] >= LEAST_SCORE))
 

@@ -235,3 +235,9 @@ def test_pipeline_keeps_one_row_of_repeated_and_unnumbered_documents(spark):
     # The mix takes one and a half times all words, and no row more than twice.
     mixed = [(r.doc_id, r.text) for r in pipeline.mixed(spark, docs, "").collect()]
     assert len(mixed) in (13, 14) and all(mixed.count(r[:2]) <= 2 * rows.count(r) for r in rows)
+
+
+def test_pipeline_without_language_labels(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(["plain prose", "日本語", "12 34", "", None, "é"])], DOCS)
+    assert sorted(r.doc_id for r in pipeline.in_a_language(spark, docs, "").collect()) == [0, 1, 5]
