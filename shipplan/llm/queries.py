@@ -11,18 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipplan.llm import language_id, piece_encoding
+from shipplan.llm import language_id, piece_encoding, quality, token_alignment
 from shipplan.llm.exact_dedup import exact_duplicates
 from shipplan.llm.license_scan import license_summary, scan_licenses
 from shipplan.llm.near_dedup import near_duplicates
 from shipplan.llm.private_data import find_private_data, private_data_summary
 from shipplan.llm.repeated_passages import remove_repeats
 from shipplan.llm.source_mixing import mix_sources
-from shipplan.llm.tables import read_corpus
+from shipplan.llm.tables import read_corpus, written
 from shipplan.llm.vector_dedup import near_duplicate_vectors
 
 #: Sources take these weights in turn; the mix has this share of all words.
 MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
+#: From this probability on a document counts as good.
+LEAST_QUALITY = 0.3
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -31,6 +33,12 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_tokenizer(path: str | None = None) -> str:
+    """The byte-level tokenizer in ``path``, by default that in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def private_data(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds personal data."""
     return private_data_summary(find_private_data(read_corpus(spark, root, "documents")))
@@ -81,3 +89,21 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.93 or more among equal labels."""
     return near_duplicate_vectors(read_corpus(spark, root, "embeddings"), threshold=0.93)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer match in each document."""
+    aligned = token_alignment.align(read_corpus(spark, root, "documents"), byte_tokenizer(tokenizer_path), piece_model(model_path))
+    # Only the digest of the groups is stored; texts without tokens have none.
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.with_link_counts(written(aligned.withColumn("groups", digest), "aligned-tokens"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, by a model that never saw a fifth of the labels."""
+    stats = written(quality.with_statistics(read_corpus(spark, root, "documents")), "document-statistics")
+    labels = read_corpus(spark, root, "labels")
+    model = quality.train(stats, labels.where(~language_id.held_out()))
+    scored = stats.select("doc_id", language_id.held_out().alias("held_out"), quality.score_column(F.col("stats"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

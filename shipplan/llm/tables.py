@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shipplan.session import run_dir
@@ -21,3 +26,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``; a longer text has its own."""
+    for batch in batches:
+        total = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())).to_numpy()
+        cuts = np.flatnonzero(np.diff(total // size)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(lo, hi - lo)
