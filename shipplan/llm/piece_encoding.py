@@ -20,15 +20,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipplan.llm.tables import text_batches
+
 BLANK = "▁"
 #: Symbols of 16 bits that go into one sort key.
 _PER_KEY = 4
 #: Bytes of text encoded at once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 class PieceModel:
@@ -265,33 +266,27 @@ def decode_pieces(ids: np.ndarray, model: PieceModel) -> str:
     return text[1:] if model.prefix and text.startswith(" ") else text
 
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES``."""
-    for batch in batches:
-        size = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())).to_numpy()
-        cuts = np.flatnonzero(np.diff(size // BATCH_BYTES)) + 1
-        for lo, hi in zip([0, *cuts], [*cuts, len(batch)]):
-            yield batch.slice(lo, hi - lo)
-
-
-def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", *, decoded: bool = False) -> DataFrame:
     """``doc_id, pieces`` for every document, ``pieces`` being the numbers of its pieces.
 
     ``model`` is the content of a SentencePiece model file. The result equals that of
     merging pair by pair. Characters outside the vocabulary are spelled in byte pieces.
-    Null and empty texts have no pieces.
+    Null and empty texts have no pieces. With ``decoded``, a third column ``text`` holds what
+    the pieces stand for; this needs less memory than to call ``decode`` on the result.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("pieces", pa.list_(pa.int32()))])
     vocabulary = PieceModel(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES):
             ids, sizes = encode_texts([t or "" for t in batch["text"].to_pylist()], vocabulary)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(ids))], schema=schema)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            columns = {"doc_id": batch["doc_id"], "pieces": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
+            if decoded:
+                columns["text"] = pa.array([decode_pieces(ids[lo:hi], vocabulary) for lo, hi in zip(ends, ends[1:])], pa.string())
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "doc_id long, pieces array<int>")
+    return texts.mapInArrow(run, "doc_id long, pieces array<int>" + (", text string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -46,8 +46,7 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Each document's vocabulary pieces, and the digest of the text decoded from them."""
-    model = piece_model(model_path)
-    decoded = piece_encoding.decode(piece_encoding.encode(read_corpus(spark, root, "documents"), model), model)
+    decoded = piece_encoding.encode(read_corpus(spark, root, "documents"), piece_model(model_path), decoded=True)
     return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))
 
 

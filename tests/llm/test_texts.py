@@ -32,6 +32,18 @@ def test_pieces_equal_the_library(spark):
         text = texts[row.doc_id] or ""
         assert row.pieces == library.encode(text), text
         assert row.text == text.replace("▁", " ")
+    assert sorted(piece_encoding.encode(docs_of(spark, texts), model, decoded=True).collect()) == sorted(rows)
+
+
+def test_pieces_of_a_text_above_the_batch_size(spark):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefgh é", k=r.randint(2, 9))) for _ in range(5000)]
+    text = " ".join(r.choices(words, k=1_600_000))
+    assert len(text.encode()) > 9 << 20
+    row = piece_encoding.encode(docs_of(spark, [text]), piece_model(), decoded=True).first()
+    assert row.text == text
+    assert row.pieces == sentencepiece.SentencePieceProcessor(model_proto=piece_model()).encode(text)
 
 
 def test_base_private_data_equals_plain_patterns(spark):
