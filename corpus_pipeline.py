@@ -6,6 +6,7 @@ columns of the documents table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +27,27 @@ ROW = "row_key"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own, written once so that it stays the same."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    """The rows with a key of their own: their place in the Parquet files that they are read from.
+
+    The texts are not written for it, unless ``docs`` comes from elsewhere. Files are told apart
+    by a 64-bit hash of their path, so even among a million files two keys are hardly ever equal.
+    """
+    try:
+        return docs.withColumn(ROW, F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")))
+    except AnalysisException:
+        return _numbered(written(docs, "rows"))
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each group (``row_key, group``) the row with the smallest identifier; null comes last."""
+    """Of each group (``row_key, group``) the row with the smallest identifier; null comes last.
+
+    Only the keys of rows that go are stored. While they are few enough, Spark sends them to
+    the texts instead of sorting both.
+    """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(ROW).alias("row"))
     first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("group").agg(F.min(order).alias("first"))
-    return rows.join(first.select(F.col("first.row").alias(ROW)), ROW, "left_semi").drop(ROW)
+    gone = groups.select(ROW).join(first.select(F.col("first.row").alias(ROW)), ROW, "left_anti")
+    return rows.join(written(gone, "copies"), ROW, "left_anti").drop(ROW)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,14 +65,14 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with identical texts."""
     rows = _numbered(docs)
-    found = exact_duplicates(rows, ROW)
+    found = written(exact_duplicates(rows, ROW).select("doc_id", "keep_id"), "exact-copies")
     return _one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles."""
     rows = _numbered(docs)
-    found = near_duplicates(rows, ROW)
+    found = written(near_duplicates(rows, ROW).select("doc_id", "component_id"), "near-copies")
     return _one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
 
 
@@ -68,7 +81,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = _numbered(docs)
     # Keys depend on how the rows are stored; identifier and text make a rerun draw the same documents.
     mix = mix_sources(rows, ROW, weights=MIX_WEIGHTS, share=MIX_SHARE, draw=F.xxhash64("doc_id", "text"))
-    taken = rows.join(mix.where("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), ROW)
+    taken = rows.join(written(mix.where("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), "mix"), ROW)
     row = F.struct(*docs.columns)
     return taken.select(F.explode(F.array_repeat(row, F.col("copies").cast("int"))).alias("row")).select("row.*")
 
