@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from shipplan.schemas import DEMAND_FILE, report_schema
 
 
+#: Text options of the demand file: tabs, a header, no quotes, and NULL as an empty field.
+DEMAND_TEXT = {
+    "sep": "\t", "header": "true", "quote": "", "escapeQuotes": "false", "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _writer(df: DataFrame, single_file: bool):
     return (df.coalesce(1) if single_file else df).write.mode("overwrite")
 
@@ -26,18 +33,7 @@ def write_demand(df: DataFrame, path: str, *, single_file: bool = False) -> None
     replaces what was at ``path``, and the commit protocol only publishes the
     folder once every task has finished, so readers never see half a file.
     """
-    (
-        _writer(df, single_file)
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", "")
-        .option("escapeQuotes", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    _writer(df, single_file).options(**DEMAND_TEXT).csv(path)
 
 
 def read_demand_file(spark: SparkSession, path: str) -> DataFrame:
