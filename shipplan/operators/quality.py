@@ -230,3 +230,47 @@ def unmapped_options(items: DataFrame, options: DataFrame) -> DataFrame:
     )
     keys = outbound_mapping(options, (OUTBOUND_GROUP_TYPE,)).select(*MAPPING_KEYS).distinct()
     return counts.join(keys, MAPPING_KEYS, "left_anti")
+
+
+def _stretches(text: Column, length: Column, offsets: range) -> Column:
+    """The three parts, about equal, of a text of ``length`` characters, found up to ``offsets`` away in ``text``."""
+    third = F.ceil(length / 3).cast("int")
+    size = [F.greatest(F.least(third, length - third * i), F.lit(0)) for i in range(3)]
+    return F.array_distinct(F.array(*[
+        F.struct(length.alias("length"), F.lit(i).alias("part"), F.substring(text, F.greatest(third * i + 1 + k, F.lit(1)), size[i]).alias("text"))
+        for i in range(3) for k in offsets
+    ]))
+
+
+def repaired_options(items: DataFrame, options: DataFrame, *, most: int = 2) -> DataFrame:
+    """The closest known option for every one without a mapping, at most ``most`` (up to 2) edits away.
+
+    Known are the entity's outbound options of any region; case and blanks around the texts
+    don't count. Among equally close ones the option's own region comes first, then the lowest
+    region, then the first option. ``suggested_option``, ``suggested_region``, ``group_name`` and
+    ``distance`` are null where nothing is close enough.
+
+    Two edits leave one of three parts of a text as it was, moved by two characters at most. Only
+    options that share such a part are compared, so the work doesn't grow with the product of
+    unmapped and known options.
+    """
+    if not 0 <= most <= 2:
+        raise ValueError("most must be 0, 1 or 2")
+    missing = unmapped_options(items, options).where(" and ".join(f"{key} is not null" for key in MAPPING_KEYS))
+    missing = missing.withColumn("spelling", F.lower(F.trim("ordering_ship_option")))
+    known = outbound_mapping(options, (OUTBOUND_GROUP_TYPE,)).select(
+        F.col("ordering_ship_option").alias("suggested_option"), F.col("region_id").alias("suggested_region"), "legal_entity_id", "group_name",
+        F.lower(F.trim("ordering_ship_option")).alias("known_spelling"))
+    known = known.withColumn("stretch", F.explode(_stretches(F.col("known_spelling"), F.char_length("known_spelling"), range(1))))
+    lengths = F.sequence(F.greatest(F.char_length("spelling") - most, F.lit(0)), F.char_length("spelling") + most)
+    asked = missing.select("spelling", "legal_entity_id").distinct().withColumn("length", F.explode(lengths))
+    asked = asked.select("spelling", "legal_entity_id", F.explode(_stretches(F.col("spelling"), F.col("length"), range(-most, most + 1))).alias("stretch"))
+    distance = F.levenshtein("spelling", "known_spelling", most)
+    close = asked.join(known, ["legal_entity_id", "stretch"]).withColumn("distance", distance).where("distance >= 0").drop("stretch").distinct()
+    found = F.struct("distance", (F.col("suggested_region") != F.col("region_id")).alias("elsewhere"), "suggested_region", "suggested_option", "group_name")
+    return (
+        missing.join(close, ["spelling", "legal_entity_id"], "left")
+        .groupBy(*MAPPING_KEYS, "n_packages")
+        .agg(F.min(F.when(F.col("distance").isNotNull(), found)).alias("found"))
+        .select(*MAPPING_KEYS, "found.suggested_option", "found.suggested_region", "found.group_name", "found.distance", "n_packages")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipplan.functions import half_even, package_key, speed_label, trimmed_warehouse
+from shipplan.functions import cutoff_time, half_even, package_key, speed_label, trimmed_warehouse
 from shipplan.operators import demand as D
 from shipplan.operators import mix as M
 from shipplan.operators.report import run_date
@@ -22,29 +22,27 @@ from shipplan.sources import read_table
 RUN_TITLE = r"\Aplan-([^-]+)-([0-9]{4}-[0-9]{2}-[0-9]{2})(?:-r([1-9][0-9]*))?\z"
 
 
-def network_carrier_plan(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
-    """Packages each carrier collects per day and sort code, from the newest plan of each warehouse and day.
+def report_rows(plan: DataFrame, run: RunSettings) -> DataFrame:
+    """Plan rows of the run's scenario on their plan's report days, with ``warehouse``, ``version`` and ``day``.
 
-    A plan covers its run date and the days after it up to ``days_ahead`` days in all. A later
-    run date, then a higher rerun number, replaces earlier plans of the days it has rows for.
+    A plan covers its run date and the days after it up to ``days_ahead`` days in all. Versions
+    order the plans of a warehouse: a later run date, then a higher rerun number, is newer.
     """
     title = [F.regexp_extract("simulation_title", RUN_TITLE, i) for i in (1, 2, 3)]
-    rows = (
-        read_table(spark, root, "plan_output")
-        .where((F.col("scenario_id") == F.lit(run.scenario)) & F.col("simulation_title").rlike(RUN_TITLE))
-        .select(
-            title[0].alias("warehouse"),
-            F.try_to_date(title[1], "yyyy-MM-dd").alias("run_date"),
-            F.coalesce(title[2].try_cast("decimal(38,0)"), F.lit(0)).alias("rerun"),
-            F.to_date("cpt_datetime").alias("day"),
-            "carrier",
-            "sort_code",
-            "nb_packages",
-        )
-        .where(F.date_diff("day", "run_date").between(0, run.days_ahead - 1))
+    version = F.struct(
+        F.try_to_date(title[1], "yyyy-MM-dd").alias("run_date"),
+        F.coalesce(title[2].try_cast("decimal(38,0)"), F.lit(0)).alias("rerun"),
     )
-    version = F.struct("run_date", "rerun")
-    totals = rows.groupBy("warehouse", "day", version.alias("version"), "carrier", "sort_code").agg(
+    return (
+        plan.where((F.col("scenario_id") == F.lit(run.scenario)) & F.col("simulation_title").rlike(RUN_TITLE))
+        .select("*", title[0].alias("warehouse"), version.alias("version"), F.to_date("cpt_datetime").alias("day"))
+        .where(F.date_diff("day", "version.run_date").between(0, run.days_ahead - 1))
+    )
+
+
+def network_carrier_plan(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
+    """Packages each carrier collects per day and sort code, from the newest plan of each warehouse and day."""
+    totals = report_rows(read_table(spark, root, "plan_output"), run).groupBy("warehouse", "day", "version", "carrier", "sort_code").agg(
         F.sum("nb_packages").alias("nb_packages")
     )
     newest = F.max("version").over(Window.partitionBy("warehouse", "day"))
@@ -56,6 +54,38 @@ def network_carrier_plan(spark: SparkSession, root: str, run: RunSettings = STAN
     )
 
 
+def carrier_change_notice(
+    spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN, *, path: str | None = None
+) -> DataFrame:
+    """What each plan changes in the carriers' collections, against the plan before it for the same day.
+
+    A cell is a day's carrier, sort code and cut-off time. Each plan's cells are its own state and
+    the earlier state of the next plan, so one grouping puts both side by side. The changes are
+    written to ``path``, in a folder for each carrier.
+    """
+    cell = ["day", "carrier", "sort_code", "cpt_time"]
+    rows = report_rows(read_table(spark, root, "plan_output"), run).withColumn("cpt_time", cutoff_time())
+    cells = rows.groupBy("simulation_title", "warehouse", "version", *cell).agg(F.sum("nb_packages").alias("n"))
+    plans = cells.select("simulation_title", "warehouse", "version", "day").distinct()
+    following = F.lead("simulation_title").over(Window.partitionBy("warehouse", "day").orderBy("version"))
+    plans = plans.select("simulation_title", "day", following.alias("next_title"))
+    cells = cells.where("n is not null").join(plans, ["simulation_title", "day"])
+    states = F.array(
+        F.struct(F.col("simulation_title"), F.lit(None).cast("long").alias("before"), F.col("n").alias("after")),
+        F.struct(F.col("next_title").alias("simulation_title"), F.col("n").alias("before"), F.lit(None).cast("long").alias("after")),
+    )
+    changes = (
+        cells.select("warehouse", *cell, F.inline(states))
+        .where("simulation_title is not null")
+        .groupBy("simulation_title", "warehouse", *cell)
+        .agg(F.max("before").alias("packages_before"), F.max("after").alias("packages_after"))
+        .where("not packages_before <=> packages_after")
+    )
+    path = path or run_dir(spark, "carrier-changes")
+    changes.withColumn("notice_for", F.col("carrier")).hint("rebalance", "notice_for").write.mode("overwrite").partitionBy("notice_for").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
 def plan_vs_shipped(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """Planned packages of every run, scenario and report day beside the forecast known then and those shipped.
 
@@ -271,3 +301,28 @@ SELECT h.warehouse, target_date, history_day, label AS ship_option_group, pkg_sh
        CAST(round_even(value * (n / sum(n) OVER (PARTITION BY h.warehouse, target_date)), 0) AS BIGINT) AS nb_packages
 FROM h JOIN c ON c.warehouse = h.warehouse AND c.ship_day = h.history_day
 """
+
+CARRIER_CHANGE_NOTICE_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_extract(simulation_title, '^plan-([^-]+)-(\d{4}-\d{2}-\d{2})(-r([1-9]\d*))?$', ['w', 'd', 'r', 'n']) AS k
+  FROM plan_output WHERE scenario_id = 'scenario'
+),
+r AS (
+  SELECT simulation_title AS title, k.w AS w, TRY_CAST(k.d AS DATE) AS d, coalesce(TRY_CAST(k.n AS BIGINT), 0) AS n,
+         CAST(cpt_datetime AS DATE) AS day, carrier, sort_code, strftime(cpt_datetime, '%H:%M') AS cpt_time, nb_packages
+  FROM t WHERE k.w <> '' AND day BETWEEN TRY_CAST(k.d AS DATE) AND TRY_CAST(k.d AS DATE) + 2
+),
+runs AS (
+  SELECT title, w, day, lag(title) OVER (PARTITION BY w, day ORDER BY d, n) AS older FROM (SELECT DISTINCT title, w, d, n, day FROM r)
+),
+cells AS (
+  SELECT title, day, carrier, sort_code, cpt_time, sum(nb_packages) AS n FROM r GROUP BY ALL HAVING n IS NOT NULL
+),
+both_sides AS (
+  SELECT runs.title, w, c.* EXCLUDE (title, n), NULL AS before, n AS after FROM runs JOIN cells c ON c.title = runs.title AND c.day = runs.day
+  UNION ALL SELECT runs.title, w, c.* EXCLUDE (title, n), n, NULL FROM runs JOIN cells c ON c.title = older AND c.day = runs.day
+)
+SELECT title AS simulation_title, w AS warehouse, day, carrier, sort_code, cpt_time,
+       CAST(max(before) AS BIGINT) AS packages_before, CAST(max(after) AS BIGINT) AS packages_after
+FROM both_sides GROUP BY ALL HAVING packages_before IS DISTINCT FROM packages_after
+"""

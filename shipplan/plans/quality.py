@@ -69,8 +69,36 @@ def unmapped_ship_options(spark: SparkSession, root: str, run: RunSettings = STA
     return Q.unmapped_options(read_table(spark, root, "shipment_items"), read_table(spark, root, "option_groups"))
 
 
+def option_mapping_repair(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
+    """A speed group for each shipped option without a mapping, from the closest spelling of a known one."""
+    return Q.repaired_options(read_table(spark, root, "shipment_items"), read_table(spark, root, "option_groups"))
+
+
 # Reference SQL (DuckDB dialect) over views named after the input tables.
 
+OPTION_MAPPING_REPAIR_SQL = """
+WITH known AS (
+  SELECT DISTINCT ship_option, region, legal_entity_id, group_name FROM option_groups WHERE group_type_name = 'SHIP_OPTION_GROUP_OB'
+),
+u AS (
+  SELECT ordering_ship_option, region_id, legal_entity_id, count(DISTINCT fulfillment_shipment_id || package_id) AS n_packages
+  FROM shipment_items i
+  WHERE ordering_ship_option IS NOT NULL AND region_id IS NOT NULL AND legal_entity_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM known k WHERE k.ship_option = ordering_ship_option AND k.region = region_id AND k.legal_entity_id = i.legal_entity_id)
+  GROUP BY ALL
+),
+c AS (
+  SELECT u.*, k.ship_option, k.region, k.group_name, levenshtein(lower(trim(ordering_ship_option)), lower(trim(ship_option))) AS distance
+  FROM u LEFT JOIN known k ON k.legal_entity_id = u.legal_entity_id
+    AND levenshtein(lower(trim(ordering_ship_option)), lower(trim(ship_option))) <= 2
+)
+SELECT ordering_ship_option, region_id, legal_entity_id, ship_option AS suggested_option, region AS suggested_region,
+       group_name, CAST(distance AS INTEGER) AS distance, n_packages
+FROM c
+QUALIFY row_number() OVER (PARTITION BY ordering_ship_option, region_id, legal_entity_id
+                           ORDER BY distance, region <> region_id, region, ship_option) = 1
+"""
+
 FORECAST_VALIDATION_SQL = """
 WITH t AS (SELECT count(*) AS n FROM demand_forecast),
 d AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM demand_forecast)),
