@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shipplan.llm.components import connected_components
 from shipplan.llm.hashing import mix, shingle_set
-from shipplan.llm.tables import written
+from shipplan.llm.tables import text_batches, written
 
 #: Bins of a sketch; the first ``BANDS * ROWS`` also form the bands.
 BINS = 512
@@ -40,6 +40,8 @@ BUCKET = 1024
 TREE_SLACK, ACROSS_SLACK = 0.13, 0.07
 #: Up to so many identifiers (16 MB) are sent to all executors to pick texts; beyond, texts are shuffled.
 SENT_IDS = 1 << 21
+#: Bytes of text whose sketches are returned together.
+BATCH_BYTES = 4 << 20
 #: Shingle sets that a task keeps for the next pairs.
 KEPT_SETS = 2000
 
@@ -75,7 +77,7 @@ def _sketches(width: int):
                         ("bands", pa.list_(pa.int64())), ("sketch", pa.binary()), ("marks", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches, BATCH_BYTES):
             rows = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 items = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"", width)

@@ -29,7 +29,7 @@ BLANK = "▁"
 #: Symbols of 16 bits that go into one sort key.
 _PER_KEY = 4
 #: Bytes of text encoded at once.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 class PieceModel:

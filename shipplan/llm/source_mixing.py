@@ -3,8 +3,8 @@
 Each source gets a target number of words. A target above the source's size is met
 by whole copies of every document first; the rest is a sample without replacement
 whose documents are ranked by their random odds divided by their inclusion odds and
-taken in that order until the words are reached. The ranking uses a hash of the
-document's identifier, so a rerun takes the same documents.
+taken in that order until the words are reached. Inclusion odds grow with a document's
+length. The random numbers are hashes, so a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -54,72 +54,89 @@ def _uniform(key: Column, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
-def mix_sources(
+def _drawn(docs: DataFrame, text_col: str, source_col: str, draw: Column, seed: int) -> dict[str, Column]:
+    """Source, number of words and rank of each document.
+
+    The rank is the document's random odds divided by its inclusion odds, which grow with the
+    square root of its length. What all documents of a source have in common is left out, as
+    it doesn't change their order.
+    """
+    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+    u = _uniform(draw, seed)
+    return {
+        "src": F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("null")),
+        "source": F.col(source_col),
+        "size": size,
+        "rank": u / (1 - u) / F.sqrt(size + 1),
+    }
+
+
+def _cutoffs(rows: DataFrame, targets: DataFrame, cells: int) -> DataFrame:
+    """``src, source_size, target, whole, longest, last``: what each source takes.
+
+    Every document is taken ``whole`` times, and once more if it has at most ``longest`` words
+    and ranks no later than ``last``. The words up to each rank are added up over ``cells``
+    parts of the ranking per unit of its logarithm; only the part in which the total reaches
+    the source's words is put in order.
+    """
+    times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    plan = targets.withColumn("whole", F.floor(times)).withColumn("words", (times - F.floor(times)) * F.col("source_size"))
+    rows = rows.join(plan.select("src", "words"), "src")
+    shorter = rows.groupBy("src").agg(F.sum(F.when(F.col("size") <= F.col("words"), F.col("size")).otherwise(0)).alias("shorter"))
+    longest = F.col("words") * F.when(F.col("shorter") >= F.col("words"), 1).otherwise(2)
+    plan = written(plan.join(shorter, "src").withColumn("longest", longest), "source-words")
+    rows = rows.join(plan.select("src", "longest"), "src").where("words > 0 and size <= longest").withColumn("cell", F.floor(F.ln("rank") * cells))
+    totals = rows.groupBy("src", "words", "cell").agg(F.sum("size").alias("cell_size"), F.max("rank").alias("last"))
+    totals = totals.withColumn("until", F.sum("cell_size").over(Window.partitionBy("src").orderBy("cell")))
+    before = written(totals.withColumn("before", F.col("until") - F.col("cell_size")).where("before <= words"), "mix-parts")
+    crossed = before.where("until > words").select("src", "cell", "before")
+    order = Window.partitionBy("src", "cell").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
+    reached = F.col("before") + F.sum("size").over(order) - F.col("size") / 2
+    inside = rows.join(crossed, ["src", "cell"]).withColumn("reached", reached).where("reached <= words").select("src", "rank")
+    last = before.where("until <= words").select("src", F.col("last").alias("rank")).union(inside).groupBy("src").agg(F.max("rank").alias("last"))
+    return plan.join(last, "src", "left").select("src", "source_size", "target", "whole", "longest", "last")
+
+
+def mix_copies(
     docs: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
     *,
+    draw: Column,
     weights: list[float],
     share: float,
     most: float = 2.0,
-    draw: Column | None = None,
     seed: int = 17,
-    cells: int = 4096,
+    cells: int = 1024,
 ) -> DataFrame:
+    """``row, size, source_size, target, copies`` for every document, ``row`` holding all its columns.
+
+    ``size`` counts the words of the text (null: 0) and ``copies`` says how often the mix holds
+    the document. The words taken from a source differ from its target by at most half of one
+    document. Of two documents, the longer one is likelier to be drawn, by the square root of
+    their lengths. Documents longer than all words to be drawn are set aside, so that shorter
+    ones are drawn instead; where the shorter ones are too few, only those of more than twice
+    that length are. Null is a source of its own. Documents without words are taken as the
+    sample finds them; where all documents are empty all targets are 0.
+
+    The random number of a document depends on ``draw``; rows with equal values and lengths are
+    taken or left together. Each document is decided on by itself, from one row per source,
+    so texts are not shuffled.
+    """
+    columns = _drawn(docs, text_col, source_col, draw, seed)
+    rows = written(docs.select(*[c.alias(name) for name, c in columns.items()]), "source-sizes")
+    plan = written(_cutoffs(rows, written(source_targets(rows, weights, share, most), "source-targets"), cells), "source-cutoffs")
+    marked = docs.select(F.struct("*").alias("row"), *[columns[name].alias(name) for name in ("src", "size", "rank")])
+    more = (F.col("size") <= F.col("longest")) & (F.col("rank") <= F.col("last"))
+    return marked.join(plan, "src").select(
+        "row", "size", "source_size", "target", (F.col("whole") + F.when(more, 1).otherwise(0)).alias("copies"))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
     """``doc_id, size, source_size, target, copies, taken`` for every document.
 
-    ``size`` counts the words of the text (null: 0), ``copies`` says how often the
-    mix holds the document and ``taken`` is ``copies * size``. The words taken from a
-    source differ from its target by at most half of one document. Documents longer
-    than all words to be drawn are set aside, so that shorter ones are drawn instead;
-    where the shorter ones are too few, only those of more than twice that length are.
-    Null is a source of its own. The draw depends on the identifiers, which must be
-    unique, or else on ``draw``. Documents without words are taken as the sample finds them, at no
-    words; where all documents are empty all targets are 0.
-
-    The running total of words along the ranking is built from totals of ``cells``
-    equal parts of the ranking per source, so a source that holds most of the corpus
-    is spread over many tasks.
+    The draw depends on the identifiers. ``taken`` is ``copies * size``; all else, and the
+    ``settings``, are as in ``mix_copies``.
     """
-    rows = written(
-        docs.select(
-            F.col(id_col).alias("doc_id"),
-            F.col(source_col).alias("source"),
-            F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("null")).alias("src"),
-            F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            _uniform(F.col(id_col) if draw is None else draw, seed).alias("u"),
-        ),
-        "source-sizes",
-    )
-    targets = written(source_targets(rows, weights, share, most), "source-targets")
-    times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rows = (
-        rows.join(targets, "src")
-        .withColumn("whole", F.floor(times))
-        .withColumn("chance", times - F.col("whole"))
-        .withColumn("cell", F.floor(F.col("u") * cells))
-        # Within a source the inclusion odds are equal, so the cells follow the rank.
-        .withColumn("rank", F.when(F.col("chance") > 0, F.col("u") / (1 - F.col("u")) / (F.col("chance") / (1 - F.col("chance")))))
-    )
-    words = F.col("chance") * F.col("source_size")
-    shorter = rows.groupBy("src").agg(F.sum(F.when(F.col("size") <= words, F.col("size")).otherwise(0)).alias("shorter"))
-    rows = (
-        rows.join(shorter, "src")
-        .withColumn("fits", F.col("size") <= words * F.when(F.col("shorter") >= words, 1).otherwise(2))
-        .withColumn("ranked", F.when(F.col("fits"), F.col("size")).otherwise(0))
-    )
-    totals = (
-        rows.groupBy("src", "cell")
-        .agg(F.sum("ranked").alias("cell_size"))
-        .withColumn("cells_before", F.sum("cell_size").over(Window.partitionBy("src").orderBy("cell")) - F.col("cell_size"))
-        .drop("cell_size")
-    )
-    in_cell = Window.partitionBy("src", "cell").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("cells_before") + F.sum("ranked").over(in_cell) - F.col("ranked")
-    drawn = F.col("fits") & (before + F.col("size") / 2 <= words)
-    return (
-        rows.join(totals, ["src", "cell"])
-        .withColumn("copies", F.col("whole") + F.when((F.col("chance") > 0) & drawn, 1).otherwise(0))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
-    )
+    mix = mix_copies(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).alias("source")), draw=F.col("doc_id"), **settings)
+    return mix.select("row.doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

@@ -198,6 +198,16 @@ def test_source_mix_passes_over_long_documents(spark):
         assert sum(r.taken for r in rows) == 200 and all(r.taken == 0 for r in rows if r.doc_id == 0)
 
 
+def test_source_mix_draws_longer_documents_more_often(spark):
+    docs = spark.createDataFrame([(i, "w " * (4 if i % 2 else 99), "a", 1) for i in range(4000)], "doc_id long, text string, source string, size int")
+    taken = {4: 0, 99: 0}
+    for row in source_mixing.mix_sources(docs, weights=[1], share=0.3).collect():
+        taken[row.size] += row.copies
+    # Inclusion odds differ by the square root of 100 / 5, by and large.
+    odds = {size: n / (2000 - n) for size, n in taken.items()}
+    assert 3.5 < odds[99] / odds[4] < 5.7
+
+
 def test_templates():
     template = compile_template("{% for m in ms %}{% if m.r == 'a' %}{% generation %}{{ m.t | upper }}{% endgeneration %}{% else %}[{{ m.t }}]{% endif %}{% endfor %}")
     assert list(template(ms=[{"r": "a", "t": "x"}, {"r": "b", "t": None}])) == [("X", True), ("[", False), ("", False), ("]", False)]
