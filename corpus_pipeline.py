@@ -15,7 +15,7 @@ from shipplan.llm.exact_dedup import exact_duplicates
 from shipplan.llm.near_dedup import near_duplicates
 from shipplan.llm.piece_encoding import encode
 from shipplan.llm.queries import MIX_SHARE, MIX_WEIGHTS, piece_model
-from shipplan.llm.source_mixing import mix_sources
+from shipplan.llm.source_mixing import mix_copies
 from shipplan.llm.tables import read_corpus, written
 
 #: Below this probability no language stands out, as in tables of numbers or noise.
@@ -78,12 +78,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    rows = _numbered(docs)
-    # Keys depend on how the rows are stored; identifier and text make a rerun draw the same documents.
-    mix = mix_sources(rows, ROW, weights=MIX_WEIGHTS, share=MIX_SHARE, draw=F.xxhash64("doc_id", "text"))
-    taken = rows.join(written(mix.where("copies > 0").select(F.col("doc_id").alias(ROW), "copies"), "mix"), ROW)
-    row = F.struct(*docs.columns)
-    return taken.select(F.explode(F.array_repeat(row, F.col("copies").cast("int"))).alias("row")).select("row.*")
+    mix = mix_copies(docs, draw=F.xxhash64("doc_id", "text"), weights=MIX_WEIGHTS, share=MIX_SHARE)
+    return mix.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
