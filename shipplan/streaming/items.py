@@ -3,8 +3,9 @@
 A row is on time when it landed before ``late_days`` full days had passed since midnight of
 its ship day. That depends on the row alone, never on how files are batched. On-time rows are
 de-duplicated by (warehouse, day, label, package key) in state that is spread by the key's
-hash; a watermark on the ship day, well behind the lateness limit, only lets state go. Rows
-that are too late go to a table of their own. Each micro-batch writes under its own batch id,
+hash; a watermark on the load time, well behind the lateness limit, only lets state go. A wrong
+ship day, however far off, thus changes no other row's count. Rows that are too late go to a table
+of their own. Each micro-batch writes under its own batch id,
 so a batch replayed after a restart replaces what it wrote before.
 """
 
@@ -24,7 +25,7 @@ _COUNTS = "warehouse string, ship_day date, ship_option_group string, sub_total
 
 
 LATE_DAYS = 3
-#: How far behind the latest ship day de-duplication state is kept: the lateness limit and
+#: How far behind the latest load time de-duplication state is kept: the lateness limit and
 #: the time that one landing file may span.
 STATE_KEPT = "10 days"
 
@@ -46,10 +47,10 @@ def first_seen_keys(
             "ship_day",
             speed_label("group_name").alias("ship_option_group"),
             package_key().alias("package_key"),
-            F.col("ship_day").cast("timestamp").alias("event_time"),
+            F.col("loaded_at").cast("timestamp").alias("event_time"),
         )
     )
-    return matched.withWatermark("event_time", state_kept).dropDuplicates([*GROUP, "package_key", "event_time"])
+    return matched.withWatermark("event_time", state_kept).dropDuplicatesWithinWatermark([*GROUP, "package_key"])
 
 
 def write_by_batch(rows: DataFrame, batch_id: int, path: str) -> None:
