@@ -28,6 +28,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session hand at most ``rows`` rows at a time to Python workers.
+
+    Whole texts are large rows; with Spark's default of 10,000, the copies that the executor and
+    its workers hold of each batch add up to several hundred megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``; a longer text has its own."""
     for batch in batches:
