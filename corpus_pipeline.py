@@ -16,7 +16,7 @@ from shipplan.llm.near_dedup import near_duplicates
 from shipplan.llm.piece_encoding import encode
 from shipplan.llm.queries import MIX_SHARE, MIX_WEIGHTS, piece_model
 from shipplan.llm.source_mixing import mix_copies
-from shipplan.llm.tables import read_corpus, written
+from shipplan.llm.tables import read_corpus, small_batches, written
 
 #: Below this probability no language stands out, as in tables of numbers or noise.
 LEAST_SCORE = 0.3
@@ -55,6 +55,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Without any labelled document to learn from, all texts with a letter stay.
     """
+    small_batches(spark)
     model = language_id.train(docs.where(~language_id.held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -71,6 +72,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of their five-word shingles."""
+    small_batches(spark)
     rows = _numbered(docs)
     found = written(near_duplicates(rows, ROW).select("doc_id", "component_id"), "near-copies")
     return _one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
@@ -84,6 +86,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document of the mix as numbers of vocabulary pieces."""
+    small_batches(spark)
     return encode(docs, piece_model())
 
 
