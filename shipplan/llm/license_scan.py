@@ -8,6 +8,8 @@ functions over one row at a time, so the scan needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from shipplan.llm.license_rules import rules
 # What separates words, before lower-casing: ASCII other than letters and digits.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# Stands before a word at which a match begins; texts cut into words don't hold it.
+MARK = "\x00"
+
 # Phrases that always count as a license notice, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -25,31 +30,69 @@ def _n_words(padded: Column) -> Column:
     return F.length(padded) - F.length(F.replace(padded, F.lit(" "), F.lit(""))) - 1
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once for the row however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _places(words: Column, pattern: Column) -> Column:
     """Array of ``(first, last)``, the word numbers of every match of ``pattern``.
 
-    The text is cut in front of each match; the blanks in the pieces before a cut
-    number its first word.
+    One pass marks the words at which a match begins, another reads the matches; so the
+    work grows with the text, not with the text times its matches.
     """
-    cut = F.split(words, F.concat(F.lit("(?<= )(?=(?:"), pattern, F.lit(") )")))
-    blanks = F.transform(cut, lambda piece: F.length(piece) - F.length(F.replace(piece, F.lit(" "), F.lit(""))))
-    numbered = F.transform(
-        F.slice(cut, 2, F.greatest(F.size(cut) - 1, F.lit(0))),
-        lambda piece, i: F.struct(
-            (F.aggregate(F.slice(blanks, 1, i + 1), F.lit(0), lambda a, b: a + b) - 1).alias("first"),
-            # A match may reach over the next cut.
-            F.regexp_substr(F.array_join(F.slice(cut, i + 2, F.size(cut)), ""), F.concat(F.lit("^(?:"), pattern, F.lit(")(?= )"))).alias("match"),
+    match = F.concat(F.lit("(?<= )(?=("), pattern, F.lit(") )"))
+    firsts = lambda marked: F.filter(
+        F.transform(F.split(marked, " "), lambda word, i: F.when(F.startswith(word, F.lit(MARK)), i - 1)), F.isnotnull
+    )
+    places = lambda marked: F.zip_with(
+        firsts(marked),
+        F.regexp_extract_all(words, match, F.lit(1)),
+        lambda first, found: F.struct(
+            first.cast("long").alias("first"), (first + F.regexp_count(found, F.lit(" "))).cast("long").alias("last")
         ),
     )
-    return F.transform(
-        numbered,
-        lambda p: F.struct(
-            p["first"].cast("long").alias("first"),
-            (p["first"] + F.coalesce(F.regexp_count(p["match"], F.lit(" ")), F.lit(0))).cast("long").alias("last"),
+    return _let(
+        F.regexp_replace(words, match, F.lit(MARK)),
+        lambda marked: F.when(F.contains(marked, F.lit(MARK)), places(marked)).otherwise(
+            F.array().cast("array<struct<first:bigint,last:bigint>>")
         ),
     )
 
 
+def _unsuppressed(found: Column) -> Column:
+    """The matches that lie within no stronger one, each once, by their first word.
+
+    A match is stronger by its priority, then by its length. Words are dealt into stretches as
+    long as the longest match, so a match can only lie within one that begins in its own
+    stretch or the one before; no other pairs are compared.
+    """
+    length = lambda x: x["last"] - x["first"]
+    within = lambda x, y: (
+        (y["first"] <= x["first"]) & (y["last"] >= x["last"])
+        & ((y["priority"] > x["priority"]) | ((y["priority"] == x["priority"]) & (length(y) > length(x))))
+    )
+
+    def kept(ordered: Column, stretch: Column) -> Column:
+        number = lambda i: F.floor(F.get(ordered, i)["first"] / stretch)
+        begins = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (number(i) != number(i - 1)))
+        stretches = _let(begins, lambda at: F.transform(
+            at,
+            lambda i, k: F.array_distinct(F.slice(ordered, i + 1, F.coalesce(F.get(at, k + 1), F.size(ordered)) - i)),
+        ))
+        return _let(stretches, lambda parts: F.flatten(F.transform(
+            parts,
+            lambda part, k: _let(
+                F.concat(part, F.when(k > 0, F.get(parts, k - 1)).otherwise(F.slice(part, 1, 0))),
+                lambda near: F.filter(part, lambda x: ~F.exists(near, lambda y: within(x, y))),
+            ),
+        )))
+
+    return F.when(F.size(found) < 2, found).otherwise(_let(
+        F.array_sort(found), lambda ordered: _let(F.array_max(F.transform(ordered, length)) + 1, lambda n: kept(ordered, n))
+    ))
+
+
 def _base_places(phrase: str, label: str) -> Column:
     return F.transform(
         _places(F.col("words"), F.lit(phrase)),
@@ -96,18 +139,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "doc_id",
         "n_words",
         F.when(F.col("words").isNotNull(), base).otherwise(F.array().cast(nothing.format(""))).alias("base_places"),
-        F.when(F.col("words").isNotNull(), F.array_distinct(found)).otherwise(F.array().cast(nothing.format(",priority:int"))).alias("found"),
-    )
-    kept = F.filter(
-        "found",
-        lambda x: ~F.exists(
-            "found",
-            lambda y: (y["first"] <= x["first"]) & (y["last"] >= x["last"])
-            & ((y["priority"] > x["priority"])
-               | ((y["priority"] == x["priority"]) & (y["last"] - y["first"] > x["last"] - x["first"]))),
-        ),
+        F.when(F.col("words").isNotNull(), found).otherwise(F.array().cast(nothing.format(",priority:int"))).alias("found"),
     )
-    return out.select("doc_id", "n_words", "base_places", kept.alias("detections"))
+    return out.select("doc_id", "n_words", "base_places", _unsuppressed(F.col("found")).alias("detections"))
 
 
 def license_summary(scanned: DataFrame) -> DataFrame:

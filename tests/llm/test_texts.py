@@ -78,6 +78,8 @@ def test_private_data_learns_without_marks(spark):
 def test_private_data_without_digits():
     # Made-up address and password.
     for text, kind, span in [("write to john [at] example [dot] com", "spelled_email", "john [at] example [dot] com"),
+                             ("j [at] mail [dot] example [dot] com, or", "spelled_email", "j [at] mail [dot] example [dot] com"),
+                             ("to " + "long-name." * 9 + "x(at)example.com.", "spelled_email", "long-name." * 9 + "x(at)example.com"),
                              ("password = correcthorsebattery", "secret", "correcthorsebattery")]:
         assert [(private_data.KINDS[k], text[a:b]) for k, a, b, _ in private_data.candidates(text)] == [(kind, span)]
 
@@ -133,6 +135,27 @@ def test_license_suppression(spark):
     assert [sorted({d.label for d in r.detections}) for r in found] == [["lgpl-2.1"], ["cc-by-sa-4.0"], []]
 
 
+def test_license_suppression_equals_comparing_all_pairs(spark):
+    r = random.Random(8)
+    parts = ["GNU", "Lesser", "General Public License", "version", "2.1", "3", "or later", "MIT License", "LGPL", "public license", "x"]
+    texts = [" ".join(r.choice(parts) for _ in range(r.randint(1, 60))) for _ in range(100)]
+    for row in license_scan.scan_licenses(docs_of(spark, texts)).collect():
+        words, found = "".join(f" {w}" for w in re.findall("[a-z0-9]+", texts[row.doc_id].lower())) + " ", set()
+        for label, priority, _, pattern in rules():
+            for m in re.finditer(f"(?<= )(?=({pattern}) )", words):
+                first = words.count(" ", 0, m.start()) - 1
+                found.add((first, first + m[1].count(" "), label, priority))
+        kept = [x for x in found if not any(y[0] <= x[0] and y[1] >= x[1] and (y[3], y[1] - y[0]) > (x[3], x[1] - x[0]) for y in found)]
+        assert sorted(map(tuple, row.detections)) == sorted(kept)
+
+
+def test_many_licenses_in_one_text(spark):
+    n = 100_000
+    row = license_scan.scan_licenses(docs_of(spark, ["see the MIT License, version x; " * n])).selectExpr(
+        "n_words", "size(base_places) places", "base_places[99999].first last", "size(detections) found").first()
+    assert tuple(row) == (6 * n, n, 6 * n - 4, n)
+
+
 def spellings(parsed):
     """All texts that a parsed pattern matches."""
     out = [""]
