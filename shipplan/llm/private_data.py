@@ -39,7 +39,8 @@ _MORE = {
         r"|(?<![a-z0-9])(?P<key>(?-i:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9_-]{12,})"),
     "local_phone": re.compile(r"(?<![+0-9.(-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"),
     "id_number": re.compile(r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?![0-9A-Za-z-])"),
-    "spelled_email": re.compile(r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40} ?[\[(]at[\])] ?[a-z0-9-]{2,40} ?[\[(]dot[\])] ?[a-z]{2,10}(?![a-z])"),
+    "spelled_email": re.compile(
+        r"(?i)(?<![a-z0-9._-])[a-z0-9._-]++ ?[\[({]at[\])}] ?[a-z0-9-]++(?:(?: ?[\[({]dot[\])}] ?|\.)[a-z0-9-]++)++"),
 }
 
 # Words that stand before personal data, and words that stand before other numbers.
@@ -243,6 +244,7 @@ def private_data_summary(found: DataFrame) -> DataFrame:
         *[F.size(F.filter("spans", _is(k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
