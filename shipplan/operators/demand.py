@@ -76,9 +76,9 @@ def allocate(
     A NULL value or share gives NULL counts. Demand whose sample date has no mix
     row produces nothing (inner join); parts need not add up to the demand.
 
-    ``broadcast_mix`` is right when the mix holds one run's sample days: at most
-    seven days times six labels (five names and NULL). For a mix over the whole
-    history, pass False and let adaptive execution pick the join.
+    ``broadcast_mix`` is right when the mix holds six labels (five names and NULL) for
+    each of a bounded number of days. For a mix per warehouse, pass False and let
+    adaptive execution pick the join.
     """
     m = mix.select(
         *on,

@@ -178,22 +178,24 @@ def smoothed_weekday_mix(mix: DataFrame, *, alpha: float = 0.3, by: Sequence[str
     the days where the label is present and needs no sequential pass.
     ``by`` adds grouping columns (such as the warehouse) in front of the weekday.
     """
-    days = (
-        mix.select(*by, "ship_day")
-        .distinct()
-        .withColumn("weekday", F.date_format("ship_day", "EEEE"))
-        .withColumn("i", F.row_number().over(Window.partitionBy(*by, "weekday").orderBy("ship_day")))
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*by, "weekday")))
-    )
-    keep = 1.0 - alpha
-    weight = F.when(F.col("i") == 1, F.pow(F.lit(keep), F.col("n") - 1)).otherwise(
-        F.lit(alpha) * F.pow(F.lit(keep), F.col("n") - F.col("i"))
+    days = numbered_weekdays(mix, by=by)
+    return days.groupBy(*by, "weekday", "ship_option_group").agg(
+        F.sum(smoothing_weight(alpha) * F.coalesce(F.col("p"), F.lit(0.0))).alias("smoothed_p"),
+        F.max("n").cast("long").alias("n_days"),
     )
+
+
+def numbered_weekdays(mix: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of a daily mix with ``weekday``, ``i``, the day's place among its weekday's days, and ``n``, how many there are."""
+    weekday = Window.partitionBy(*by, "weekday")
     return (
-        mix.join(days, [*by, "ship_day"])
-        .groupBy(*by, "weekday", "ship_option_group")
-        .agg(
-            F.sum(weight * F.coalesce(F.col("p"), F.lit(0.0))).alias("smoothed_p"),
-            F.max("n").cast("long").alias("n_days"),
-        )
+        mix.withColumn("weekday", F.date_format("ship_day", "EEEE"))
+        .withColumn("i", F.dense_rank().over(weekday.orderBy("ship_day")))
+        .withColumn("n", F.max("i").over(weekday))
     )
+
+
+def smoothing_weight(alpha: float) -> Column:
+    """What day ``i`` of ``n`` weighs in an exponentially smoothed share."""
+    keep = F.lit(1.0 - alpha)
+    return F.when(F.col("i") == 1, F.pow(keep, F.col("n") - 1)).otherwise(F.lit(alpha) * F.pow(keep, F.col("n") - F.col("i")))

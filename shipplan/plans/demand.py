@@ -198,10 +198,9 @@ def allocation_backfill(spark: SparkSession, root: str, run: RunSettings = STAND
         days=None,
         group_types=run.group_types,
     ).where(F.col("ship_day").between(F.lit(first - timedelta(days=13)), F.lit(last)))
+    # At most six labels for each day of the backfill, so it is small enough to send to the demand.
     mix = M.with_share(M.group_counts(matched))
-    return D.allocate(
-        demand, mix, units_per_package=run.units_per_package, keep=("as_of",), broadcast_mix=False
-    )
+    return D.allocate(demand, mix, units_per_package=run.units_per_package, keep=("as_of",))
 
 
 def allocation_backtest(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:

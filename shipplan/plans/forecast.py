@@ -82,18 +82,20 @@ def shipment_volume_forecast_model(spark: SparkSession, root: str, run: RunSetti
 def mix_forecast_model(spark: SparkSession, root: str, run: RunSettings = STANDARD_RUN) -> DataFrame:
     """Predicted speed mix per warehouse and horizon day, applied to the published volume.
 
-    The mix is learned per warehouse and weekday from the daily mixes before
-    as_of (exponential smoothing), then multiplied by the forecast known on as_of.
+    Learned from the daily mixes before as_of, as far as their items had landed by then, and
+    from the forecast volume known for each day.
     """
-    items = read_table(spark, root, "shipment_items")
+    items = read_table(spark, root, "shipment_items").where(
+        (F.col("ship_day") < F.lit(run.as_of)) & (F.to_date("loaded_at") <= F.lit(run.as_of))
+    )
     options = read_table(spark, root, "option_groups")
     matched = M.matched_items(items, options, legal_entity=run.legal_entity, group_types=run.group_types)
     by = ("warehouse", "ship_day")
-    mix = M.with_share(M.group_counts(matched.where(F.col("ship_day") < F.lit(run.as_of)), by=by), by=by)
+    mix = M.with_share(M.group_counts(matched, by=by), by=by)
     volume = models.published_forecast(
-        _forecast(spark, root), metric=run.metric, flow=run.outbound_flow, as_of=run.as_of, targets=run.horizon
+        _forecast(spark, root), metric=run.metric, flow=run.outbound_flow, as_of=run.as_of
     )
-    return models.mix_forecast(mix, volume, as_of=run.as_of)
+    return models.mix_forecast(mix, volume, as_of=run.as_of, targets=run.horizon)
 
 
 # Reference SQL (DuckDB dialect) for the standard run, over views named after the

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shipplan.functions import package_key
 from shipplan.operators import mix as M
+from shipplan.operators import models
 from shipplan.plans import forecast, mix, report
 from shipplan.sources import read_table
 
@@ -119,6 +120,36 @@ def test_mix_model_shares_sum_to_one(spark, data_dir):
     assert (got["predicted_packages"].dropna() >= 0).all()
 
 
+def test_mix_model_beats_last_week(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    true = mix.warehouse_daily_mix(spark, root).toPandas().fillna({"ship_option_group": "none"})
+    true = true.set_index(["warehouse", "ship_day", "ship_option_group"])["p"].to_dict()
+    error = last_week_error = 0
+    for r in forecast.mix_forecast_model(spark, root).fillna("none", ["ship_option_group"]).collect():
+        actual = true.get((r.warehouse, r.target_date, r.ship_option_group), 0)
+        before = true.get((r.warehouse, r.target_date - timedelta(days=7), r.ship_option_group), 0)
+        error += abs(r.p - actual)
+        last_week_error += abs(before - actual)
+    assert 0 < error < last_week_error
+
+
+def test_mix_model_learns_from_volume(spark):
+    # One warehouse whose express share rises with the forecast, and one whose mix never changes.
+    as_of, r = date(2026, 3, 20), np.random.default_rng(1)
+    volume = [(w, as_of + timedelta(days=i), float(1000 * np.exp(r.normal(0, 0.3)))) for w in "AB" for i in range(-70, 7)]
+    express = lambda w, v: 0.3 + (0.1 * np.log(v / 1000) if w == "A" else 0)
+    shares = [(w, d, label, float(p)) for w, d, v in volume if d < as_of
+              for label, p in (("SAME", express(w, v)), (None, 1 - express(w, v)))]
+    got = models.mix_forecast(
+        spark.createDataFrame(shares, "warehouse string, ship_day date, ship_option_group string, p double"),
+        spark.createDataFrame(volume, "warehouse string, target_date date, published double"),
+        as_of=as_of, targets=[as_of + timedelta(days=i) for i in range(7)],
+    ).where("ship_option_group = 'SAME'").collect()
+    assert len(got) == 14
+    errors = {w: [abs(g.p - express(w, g.forecast_value)) for g in got if g.warehouse == w] for w in "AB"}
+    assert max(errors["B"]) < 1e-9 and max(errors["A"]) < 0.04
+
+
 def test_shares_sum_to_one_per_day(spark, data_dir):
     df = mix.daily_group_mix(spark, f"{data_dir}/sf0.01").groupBy("ship_day").agg(F.sum("p").alias("s"))
     assert all(abs(r.s - 1) < 1e-9 for r in df.collect())
