@@ -109,9 +109,9 @@ def capacity_reservation(
     parts = apportion(used, "reserve", "sub_total", ["warehouse", "target_date"], "ship_option_group")
     path = path or run_dir(spark, "capacity")
     parts = parts.select("warehouse", "target_date", "forecast", "reserve", "ship_option_group", "nb_packages")
-    parts.write.mode("overwrite").parquet(f"{path}/reserved")
+    parts.write.parquet(f"{path}/reserved")
     parts = spark.read.schema(parts.schema).parquet(f"{path}/reserved")
-    asked.join(parts, ["warehouse", "target_date"], "left_anti").write.mode("overwrite").parquet(f"{path}/unreserved")
+    asked.join(parts, ["warehouse", "target_date"], "left_anti").write.parquet(f"{path}/unreserved")
     return parts
 
 

@@ -82,7 +82,7 @@ def carrier_change_notice(
         .where("not packages_before <=> packages_after")
     )
     path = path or run_dir(spark, "carrier-changes")
-    changes.withColumn("notice_for", F.col("carrier")).hint("rebalance", "notice_for").write.mode("overwrite").partitionBy("notice_for").parquet(path)
+    changes.withColumn("notice_for", F.col("carrier")).hint("rebalance", "notice_for").write.partitionBy("notice_for").parquet(path)
     return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
@@ -213,9 +213,9 @@ def shipping_method_plan(
         half_even(F.col("value") * (F.col("n") / F.sum("n").over(target))).alias("nb_packages"),
     )
     path = path or run_dir(spark, "method-plan")
-    plan.write.mode("overwrite").parquet(f"{path}/plan")
+    plan.write.parquet(f"{path}/plan")
     plan = spark.read.schema(plan.schema).parquet(f"{path}/plan")
-    asked.join(plan, ["warehouse", "target_date"], "left_anti").write.mode("overwrite").parquet(f"{path}/unplanned")
+    asked.join(plan, ["warehouse", "target_date"], "left_anti").write.parquet(f"{path}/unplanned")
     return plan
 
 

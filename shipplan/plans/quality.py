@@ -12,8 +12,8 @@ from shipplan.sources import read_table
 
 
 def _write_split(clean: DataFrame, quarantine: DataFrame, path: str) -> None:
-    clean.write.mode("overwrite").parquet(f"{path}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    clean.write.parquet(f"{path}/clean")
+    quarantine.write.parquet(f"{path}/quarantine")
 
 
 def forecast_validation(

@@ -22,16 +22,15 @@ DEMAND_TEXT = {
 
 
 def _writer(df: DataFrame, single_file: bool):
-    return (df.coalesce(1) if single_file else df).write.mode("overwrite")
+    return (df.coalesce(1) if single_file else df).write
 
 
 def write_demand(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Write the seven-column demand file to ``path`` as tab-separated text.
 
     The first line holds the column names, fields are never quoted and NULL is an
-    empty field. An empty input still writes a header-only file. The write
-    replaces what was at ``path``, and the commit protocol only publishes the
-    folder once every task has finished, so readers never see half a file.
+    empty field. An empty input still writes a header-only file. ``path`` must be
+    new: a folder that exists is left as it is, and the write fails.
     """
     _writer(df, single_file).options(**DEMAND_TEXT).csv(path)
 

@@ -75,4 +75,4 @@ def read_ranges(
 
 def load_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Write rows read from the database as a table partitioned by ``partition_by``."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    df.write.partitionBy(partition_by).parquet(path)

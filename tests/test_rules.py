@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shipplan.functions import cutoff_time, package_key, sample_date
@@ -149,6 +150,15 @@ def test_demand_file_round_trip_keeps_zero_padding(spark, tmp_path):
     assert back[1].sog is None and back[1].nb_packages is None
 
 
+def test_files_that_exist_are_kept(spark, tmp_path):
+    path = f"{tmp_path}/demand"
+    row = spark.range(1)
+    write_demand(row, path)
+    with pytest.raises(AnalysisException):
+        write_demand(row.where("false"), path)
+    assert spark.read.csv(path, header=True).count() == 1
+
+
 def test_empty_demand_writes_header_only(spark, tmp_path):
     empty = spark.createDataFrame([], "warehouse string, sog string, target_date date, nb_packages long, units long")
     path = str(tmp_path / "empty")
