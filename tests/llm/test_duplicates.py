@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shipplan.llm import near_dedup, repeated_passages
 from shipplan.llm.components import connected_components
-from shipplan.llm.exact_dedup import exact_duplicates
+from shipplan.llm.exact_dedup import KEY, exact_duplicates, merge_runs
 from shipplan.llm.near_dedup import near_duplicates, similarity_sketch
 from shipplan.llm.repeated_passages import SuffixLevels, _PLACE, remove_repeats
 from shipplan.llm.vector_dedup import near_duplicate_vectors
@@ -42,8 +42,9 @@ def test_exact_duplicates(spark, texts):
     groups = {}
     for i, text in enumerate(texts):
         groups.setdefault(text or "", []).append(i)
-    for keep, pick in (("largest", max), ("smallest", min)):
-        rows = exact_duplicates(docs_of(spark, texts).repartition(7), keep=keep, fan_in=2).collect()
+    # With few documents to a node, runs merge in one, five and two rounds.
+    for keep, pick, sizes in (("largest", max, {}), ("smallest", min, {"fan_in": 2, "run_rows": 5}), ("largest", max, {"fan_in": 7, "run_rows": 4})):
+        rows = exact_duplicates(docs_of(spark, texts).repartition(7), keep=keep, **sizes).collect()
         assert len(rows) == len(texts)
         for r in rows:
             text = texts[r.doc_id] or ""
@@ -52,6 +53,28 @@ def test_exact_duplicates(spark, texts):
             assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_merged_runs_stay_sorted():
+    r = random.Random(5)
+    entries = [(bytes([r.randrange(3)]) * 39 + bytes([r.randrange(4)]), r.randrange(100)) for _ in range(60)]
+    runs = [merge_runs(np.array([k], KEY), np.array([b]), np.array([1])) for k, b in entries]
+    while len(runs) > 1:
+        runs = [merge_runs(*(np.concatenate(c) for c in zip(*runs[i : i + 4]))) for i in range(0, len(runs), 4)]
+        assert all((keys[1:] > keys[:-1]).all() for keys, _, _ in runs)
+    keys, best, sizes = runs[0]
+    copies = {}
+    for key, b in entries:
+        copies.setdefault(np.array([key], KEY)[0], []).append(b)
+    assert {k: (b, n) for k, b, n in zip(keys, best, sizes)} == {k: (max(c), len(c)) for k, c in copies.items()}
+
+
+def test_exact_duplicates_with_null_and_repeated_identifiers(spark):
+    rows = [(None, "a"), (3, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "c"), (None, None)]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [
+        (0, 0, 1, True), (0, 0, 2, True), (0, 0, 2, True), (0, 3, 2, False), (3, 3, 2, True), (5, 5, 2, True), (5, 5, 2, True)
+    ]
+
+
 def test_near_duplicates(spark, texts, monkeypatch):
     # With a small bucket size, buckets are compared in slices.
     for width, bucket in ((2, 3), (5, near_dedup.BUCKET)):
