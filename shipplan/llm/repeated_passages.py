@@ -280,7 +280,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     contexts = blocks.cogroup(shared.groupBy("block")).applyInArrow(
         _contexts(length), "range int, block int, doc_id long, first long, n int, context binary"
     )
-    repeats = contexts.repartition("range").mapInArrow(_later_starts(length), "block int, doc_id long, first long, n int")
+    # Stretches already known to repeat need no comparison, so they spread over all tasks.
+    known = F.when(F.col("context").isNull(), F.col("doc_id"))
+    repeats = contexts.repartition("range", known).mapInArrow(_later_starts(length), "block int, doc_id long, first long, n int")
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
