@@ -305,10 +305,12 @@ def near_duplicates(
         .mapInArrow(_joined_groups(width, threshold, least), "a long, b long")
     )
     components = connected_components(groups.union(links)).toDF("first_id", "component_id")
-    component = F.coalesce("component_id", "first_id", "doc_id")
-    return (
-        sketches.select("doc_id", "n_shingles", "set_key")
-        .join(sets, "set_key", "left")
-        .join(components, "first_id", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    sets = sets.join(components, "first_id", "left").select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    # A set that many documents share goes to each part of them once, so no task gathers its copies.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = sketches.select("doc_id", "n_shingles", "set_key", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    by_part = rows.where("n_shingles > 0").select("set_key", "part").distinct().join(sets, "set_key")
+    component = F.coalesce("component_id", "doc_id")
+    return rows.join(by_part, ["set_key", "part"], "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
