@@ -2,10 +2,10 @@
 
 A row is on time when it landed before ``late_days`` full days had passed since midnight of
 its ship day. That depends on the row alone, never on how files are batched. On-time rows are
-de-duplicated by (warehouse, day, label, package key) in state that is spread by the key's
-hash; a watermark on the load time, well behind the lateness limit, only lets state go. A wrong
-ship day, however far off, thus changes no other row's count. Rows that are too late go to a table
-of their own. Each micro-batch writes under its own batch id,
+de-duplicated by (warehouse, day, label, package key) against the keys of earlier micro-batches,
+which are kept in files beside the checkpoint; only those of the batch's ship days are read. A
+wrong ship day, however far off, thus changes no other row's count. Rows that are too late go to a
+table of their own. Each micro-batch writes under its own batch id,
 so a batch replayed after a restart replaces what it wrote before.
 """
 
@@ -22,12 +22,9 @@ from shipplan.schemas import SHIPMENT_ITEMS
 
 GROUP = ["warehouse", "ship_day", "ship_option_group"]
 _COUNTS = "warehouse string, ship_day date, ship_option_group string, sub_total long, batch_id int"
-
+_KEYS = "warehouse string, ship_day date, ship_option_group string, package_key string, batch_id int"
 
 LATE_DAYS = 3
-#: How far behind the latest load time de-duplication state is kept: the lateness limit and
-#: the time that one landing file may span.
-STATE_KEPT = "10 days"
 
 
 def on_time(late_days: int = LATE_DAYS) -> Column:
@@ -35,11 +32,9 @@ def on_time(late_days: int = LATE_DAYS) -> Column:
     return F.col("loaded_at") < F.date_add("ship_day", late_days).cast("timestamp_ntz")
 
 
-def first_seen_keys(
-    items: DataFrame, options: DataFrame, *, legal_entity: int, late_days: int = LATE_DAYS, state_kept: str = STATE_KEPT
-) -> DataFrame:
-    """On-time streaming rows of (warehouse, ship_day, label, package_key) the first time each is seen."""
-    matched = (
+def on_time_keys(items: DataFrame, options: DataFrame, *, legal_entity: int, late_days: int = LATE_DAYS) -> DataFrame:
+    """(warehouse, ship_day, label, package_key) of each matched row that is on time."""
+    return (
         items.where((F.col("legal_entity_id") == F.lit(legal_entity)) & on_time(late_days))
         .join(outbound_mapping(options), MAPPING_KEYS, "inner")
         .select(
@@ -47,10 +42,21 @@ def first_seen_keys(
             "ship_day",
             speed_label("group_name").alias("ship_option_group"),
             package_key().alias("package_key"),
-            F.col("loaded_at").cast("timestamp").alias("event_time"),
         )
     )
-    return matched.withWatermark("event_time", state_kept).dropDuplicatesWithinWatermark([*GROUP, "package_key"])
+
+
+def first_seen_keys(keys: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The different ``keys`` of a micro-batch that no earlier one had, once they are written to ``path``."""
+    spark = keys.sparkSession
+    new = keys.withColumn("batch_id", F.lit(batch_id))
+    if batch_id:
+        first, last = keys.agg(F.min("ship_day"), F.max("ship_day")).first()
+        earlier = (F.col("batch_id") < batch_id) & F.col("ship_day").between(F.lit(first), F.lit(last))
+        new = new.union(spark.read.schema(_KEYS).parquet(path).where(earlier))
+    seen = new.groupBy(*GROUP, "package_key").agg(F.min("batch_id").alias("batch_id"))
+    write_by_batch(seen.where(F.col("batch_id") == batch_id), batch_id, path)
+    return spark.read.schema(_KEYS).parquet(path).where(F.col("batch_id") == batch_id)
 
 
 def write_by_batch(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -78,7 +84,8 @@ def start_group_counts(
     there, by day and label, in place of the days' earlier rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*GROUP).agg(F.count("package_key").alias("sub_total"))
+        keys = on_time_keys(batch, options, legal_entity=legal_entity, **limits)
+        counts = first_seen_keys(keys, batch_id, f"{checkpoint}/seen-keys").groupBy(*GROUP).agg(F.count("package_key").alias("sub_total"))
         write_by_batch(counts, batch_id, path)
         if mix_path:
             spark = batch.sparkSession
@@ -87,7 +94,7 @@ def start_group_counts(
             mix = daily_mix_from_counts(read_group_counts(spark, path).join(touched, "ship_day", "left_semi"), warehouse)
             mix.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ship_day").parquet(mix_path)
 
-    return _start(first_seen_keys(items, options, legal_entity=legal_entity, **limits), sink, checkpoint)
+    return _start(items, sink, checkpoint)
 
 
 def start_late_rows(items: DataFrame, *, path: str, checkpoint: str, late_days: int = LATE_DAYS) -> StreamingQuery:

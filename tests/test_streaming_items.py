@@ -27,3 +27,20 @@ def test_a_ship_day_far_ahead_changes_no_other_count(spark):
     query.stop()
     got = {r.ship_day: r.sub_total for r in read_group_counts(spark, f"{base}/counts").collect()}
     assert got == {first: 1, first + timedelta(days=1): 1, date(2031, 1, 1): 1, first + timedelta(days=30): 1}
+
+
+def _stream_of(spark, base, landings):
+    for i, rows in enumerate(landings):
+        spark.createDataFrame(rows, SHIPMENT_ITEMS).coalesce(1).write.parquet(f"{base}/landing/part={i}")
+    return spark.readStream.schema(SHIPMENT_ITEMS).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{base}/landing")
+
+
+def test_a_package_is_counted_once_however_late_it_comes_again(spark):
+    base, day = run_dir(spark, "stream-test"), date(2026, 3, 1)
+    options = spark.createDataFrame([("std", 1, 407, "SHIP_OPTION_GROUP_OB", "STANDARD")], OPTION_GROUPS)
+    landed = [datetime(2026, 1, 5), datetime(2026, 2, 1), datetime(2026, 2, 20)]
+    items = _stream_of(spark, base, [[("1", "1", "A", day, 1, 407, None, "std", 1, t)] for t in landed])
+    query = start_group_counts(items, options, legal_entity=407, path=f"{base}/counts", checkpoint=f"{base}/state")
+    query.processAllAvailable()
+    query.stop()
+    assert [r.sub_total for r in read_group_counts(spark, f"{base}/counts").collect()] == [1]
