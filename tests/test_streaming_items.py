@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from shipplan.schemas import OPTION_GROUPS, SHIPMENT_ITEMS
 from shipplan.session import run_dir
 from shipplan.streaming.items import read_group_counts, start_group_counts
+from shipplan.streaming.packages import read_package_records, start_package_records
 
 
 def test_a_ship_day_far_ahead_changes_no_other_count(spark):
@@ -44,3 +45,21 @@ def test_a_package_is_counted_once_however_late_it_comes_again(spark):
     query.processAllAvailable()
     query.stop()
     assert [r.sub_total for r in read_group_counts(spark, f"{base}/counts").collect()] == [1]
+
+
+def test_a_row_without_a_package_closes_records_that_span_landings(spark):
+    base, day = run_dir(spark, "stream-test"), date(2026, 1, 5)
+
+    def item(package, landed, option="std"):
+        return ("1", package, "A", day, 1, 407, None, option, 2, landed)
+
+    items = _stream_of(spark, base, [
+        [item("1", datetime(2026, 1, 6))],
+        [item("1", datetime(2026, 1, 8, 23), "fast"), item("2", datetime(2026, 1, 10))],
+        [item(None, datetime(2026, 1, 12))],
+    ])
+    query = start_package_records(items, path=f"{base}/records", checkpoint=f"{base}/state")
+    query.processAllAvailable()
+    query.stop()
+    got = [(r.package_id, r.first_loaded, r.last_loaded, r.n_items, r.units, r.ship_options) for r in read_package_records(spark, f"{base}/records").collect()]
+    assert got == [("1", datetime(2026, 1, 6), datetime(2026, 1, 8, 23), 2, 4, ["fast", "std"])]
