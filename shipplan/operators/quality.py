@@ -161,13 +161,23 @@ def plan_rule_counts(plan: DataFrame) -> DataFrame:
     return rule_table(totals, PLAN_RULES)
 
 
+#: Rows whose package keys one task compares.
+KEYS_IN_TASK = 500_000
+
+
 def key_collisions(items: DataFrame) -> DataFrame:
-    """Package keys that two or more different (shipment, package) pairs produce."""
-    pairs = items.where(
-        F.col("fulfillment_shipment_id").isNotNull() & F.col("package_id").isNotNull()
-    ).select("fulfillment_shipment_id", "package_id").distinct()
+    """Package keys that two or more different (shipment, package) pairs produce.
+
+    Pairs with the same key differ in where the shipment id ends. Keys are dealt out by the number
+    of rows, so that a task's share doesn't grow with the table.
+    """
+    keys = items.where(F.col("fulfillment_shipment_id").isNotNull() & F.col("package_id").isNotNull()).select(
+        package_key().alias("package_key"), F.length("fulfillment_shipment_id").alias("shipment_ends")
+    )
     return (
-        pairs.groupBy(package_key().alias("package_key"))
+        keys.repartition(items.count() // KEYS_IN_TASK + 1, "package_key")
+        .distinct()
+        .groupBy("package_key")
         .agg(F.count(F.lit(1)).alias("n_pairs"))
         .where(F.col("n_pairs") >= 2)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shipplan.functions import cutoff_time, package_key, sample_date
 from shipplan.operators import demand as D
 from shipplan.operators import mix as M
+from shipplan.operators import quality as Q
 from shipplan.operators import report as R
 from shipplan.schemas import DEMAND_FORECAST, OPTION_GROUPS, PLAN_OUTPUT, SHIPMENT_ITEMS
 from shipplan.settings import SHIPMENTS_METRIC, RunSettings, sample_day
@@ -228,3 +229,11 @@ def test_run_settings_sample_days():
     run = RunSettings(as_of=date(2026, 3, 20), days_ahead=3)
     assert run.sample_days == [date(2026, 3, 9), date(2026, 3, 13), date(2026, 3, 14), date(2026, 3, 15)]
     assert run.report_days == [date(2026, 3, 20), date(2026, 3, 21), date(2026, 3, 22)]
+
+
+def test_package_keys_are_dealt_out_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(Q, "KEYS_IN_TASK", 5)
+    pairs = [("1", "23"), ("12", "3"), ("12", "3"), ("123", ""), ("4", None), (None, "5")] + [(str(i), "-1") for i in range(100)]
+    got = Q.key_collisions(spark.createDataFrame(pairs, "fulfillment_shipment_id string, package_id string"))
+    assert [tuple(r) for r in got.collect()] == [("123", 3)]
+    assert got.rdd.getNumPartitions() == 22
