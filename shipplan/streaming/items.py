@@ -119,9 +119,15 @@ def start_package_counts(items: DataFrame, *, path: str, checkpoint: str) -> Str
 
 
 def read_package_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct packages and all rows per warehouse and ship day over the batches so far."""
-    return spark.read.parquet(path).groupBy("warehouse", "ship_day").agg(
-        F.count_distinct("package_key").alias("n_packages"), F.sum("n_rows").cast("long").alias("n_rows")
+    """Distinct packages and all rows per warehouse and ship day over the batches so far.
+
+    Few packages come in more than one batch, so rows are brought together by package before they
+    are grouped; grouping them where they are read would fill memory and save nothing.
+    """
+    package = ["warehouse", "ship_day", "package_key"]
+    packages = spark.read.parquet(path).repartition(*package).groupBy(*package).agg(F.sum("n_rows").alias("n_rows"))
+    return packages.groupBy("warehouse", "ship_day").agg(
+        F.count("package_key").alias("n_packages"), F.sum("n_rows").cast("long").alias("n_rows")
     )
 
 

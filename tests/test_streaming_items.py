@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from shipplan.schemas import OPTION_GROUPS, SHIPMENT_ITEMS
 from shipplan.session import run_dir
-from shipplan.streaming.items import read_group_counts, start_group_counts
+from shipplan.streaming.items import read_group_counts, read_package_counts, start_group_counts, start_package_counts
 from shipplan.streaming.packages import read_package_records, start_package_records
 
 
@@ -63,3 +63,16 @@ def test_a_row_without_a_package_closes_records_that_span_landings(spark):
     query.stop()
     got = [(r.package_id, r.first_loaded, r.last_loaded, r.n_items, r.units, r.ship_options) for r in read_package_records(spark, f"{base}/records").collect()]
     assert got == [("1", datetime(2026, 1, 6), datetime(2026, 1, 8, 23), 2, 4, ["fast", "std"])]
+
+
+def test_packages_are_brought_together_before_they_are_grouped(spark):
+    base, day = run_dir(spark, "stream-test"), date(2026, 1, 5)
+    rows = [("1", "1", "A ", day, 1, 407, None, "std", 1, datetime(2026, 1, 6)), ("1", None, "A", day, 1, 407, None, "std", 1, datetime(2026, 1, 6))]
+    items = _stream_of(spark, base, [rows, [*rows, ("2", "1", "A", day, 1, 407, None, "std", 1, datetime(2026, 1, 7))]])
+    query = start_package_counts(items, path=f"{base}/packages", checkpoint=f"{base}/state")
+    query.processAllAvailable()
+    query.stop()
+    counts = read_package_counts(spark, f"{base}/packages")
+    before_exchange = counts._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
+    assert "Scan parquet" in before_exchange and "Aggregate" not in before_exchange
+    assert [tuple(r) for r in counts.collect()] == [("A", day, 2, 5)]
