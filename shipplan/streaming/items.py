@@ -11,6 +11,8 @@ so a batch replayed after a restart replaces what it wrote before.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,23 +48,25 @@ def on_time_keys(items: DataFrame, options: DataFrame, *, legal_entity: int, lat
     )
 
 
-def first_seen_keys(keys: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """The different ``keys`` of a micro-batch that no earlier one had, once they are written to ``path``."""
-    spark = keys.sparkSession
-    new = keys.withColumn("batch_id", F.lit(batch_id))
-    if batch_id:
-        first, last = keys.agg(F.min("ship_day"), F.max("ship_day")).first()
-        earlier = (F.col("batch_id") < batch_id) & F.col("ship_day").between(F.lit(first), F.lit(last))
-        new = new.union(spark.read.schema(_KEYS).parquet(path).where(earlier))
-    seen = new.groupBy(*GROUP, "package_key").agg(F.min("batch_id").alias("batch_id"))
-    write_by_batch(seen.where(F.col("batch_id") == batch_id), batch_id, path)
-    return spark.read.schema(_KEYS).parquet(path).where(F.col("batch_id") == batch_id)
+def first_seen_keys(kept: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
+    """The different keys of a micro-batch that no earlier one had.
+
+    ``kept`` has the keys of all micro-batches so far, repeats included; ``days`` are the ship days of this one's.
+    """
+    key = [*GROUP, "package_key"]
+    new = kept.where(F.col("batch_id") == batch_id).select(*key, F.lit(True).alias("is_new"))
+    earlier = kept.where((F.col("batch_id") < batch_id) & F.col("ship_day").isin(days)).select(*key, F.lit(False))
+    return new.union(earlier).groupBy(*key).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
 
 
 def write_by_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Write a micro-batch's rows under its id, replacing what an earlier try left."""
+    """Write a micro-batch's rows under its id, replacing what an earlier try left.
+
+    The id is given as text: Spark writes a number into the code it generates, and would compile
+    that code anew, and run it cold, in every micro-batch.
+    """
     (
-        rows.withColumn("batch_id", F.lit(batch_id))
+        rows.withColumn("batch_id", F.lit(str(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -84,14 +88,14 @@ def start_group_counts(
     there, by day and label, in place of the days' earlier rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keys = on_time_keys(batch, options, legal_entity=legal_entity, **limits)
-        counts = first_seen_keys(keys, batch_id, f"{checkpoint}/seen-keys").groupBy(*GROUP).agg(F.count("package_key").alias("sub_total"))
+        spark, seen = batch.sparkSession, f"{checkpoint}/seen-keys"
+        write_by_batch(on_time_keys(batch, options, legal_entity=legal_entity, **limits), batch_id, seen)
+        kept = spark.read.schema(_KEYS).parquet(seen)
+        days = [row.ship_day for row in kept.where(F.col("batch_id") == batch_id).select("ship_day").distinct().collect()]
+        counts = first_seen_keys(kept, batch_id, days).groupBy(*GROUP).agg(F.count("package_key").alias("sub_total"))
         write_by_batch(counts, batch_id, path)
         if mix_path:
-            spark = batch.sparkSession
-            written = spark.read.schema(_COUNTS).parquet(path)
-            touched = written.where(F.col("batch_id") == batch_id).select("ship_day").distinct()
-            mix = daily_mix_from_counts(read_group_counts(spark, path).join(touched, "ship_day", "left_semi"), warehouse)
+            mix = daily_mix_from_counts(read_group_counts(spark, path).where(F.col("ship_day").isin(days)), warehouse)
             mix.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ship_day").parquet(mix_path)
 
     return _start(items, sink, checkpoint)

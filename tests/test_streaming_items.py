@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from shipplan.schemas import OPTION_GROUPS, SHIPMENT_ITEMS
 from shipplan.session import run_dir
-from shipplan.streaming.items import read_group_counts, read_package_counts, start_group_counts, start_package_counts
+from shipplan.streaming.items import read_group_counts, read_package_counts, start_group_counts, start_package_counts, write_by_batch
 from shipplan.streaming.packages import read_package_records, start_package_records
 
 
@@ -76,3 +76,35 @@ def test_packages_are_brought_together_before_they_are_grouped(spark):
     before_exchange = counts._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
     assert "Scan parquet" in before_exchange and "Aggregate" not in before_exchange
     assert [tuple(r) for r in counts.collect()] == [("A", day, 2, 5)]
+
+
+def test_a_later_batch_runs_the_code_compiled_for_earlier_ones(spark):
+    path, rows = f"{run_dir(spark, 'stream-test')}/rows", spark.range(10).selectExpr("id", "id * 3 AS n")
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    write_by_batch(rows, 0, path)
+    before = compiled.getCount()
+    write_by_batch(rows, 1, path)
+    assert compiled.getCount() == before
+    assert sorted((r.batch_id, r.n) for r in spark.read.parquet(path).collect()) == [(b, 3 * i) for b in (0, 1) for i in range(10)]
+
+
+def test_the_mix_follows_days_that_several_landings_touch(spark):
+    base, day, later = run_dir(spark, "stream-test"), date(2026, 1, 5), date(2026, 1, 7)
+
+    def item(package, ship_day, option, landed):
+        return ("1", package, "A ", ship_day, 1, 407, None, option, 1, landed)
+
+    items = _stream_of(spark, base, [
+        [item("1", day, "std", datetime(2026, 1, 6)), item("1", day, "std", datetime(2026, 1, 6, 1)), item(None, day, "eco", datetime(2026, 1, 6))],
+        [item("1", day, "std", datetime(2026, 1, 7)), item("2", day, "eco", datetime(2026, 1, 7)), item("3", later, "std", datetime(2026, 1, 7))],
+        [item("4", day, "std", datetime(2026, 1, 8))],
+        [item("1", day, "std", datetime(2026, 1, 7, 5)), item("5", day, "std", datetime(2026, 1, 7, 5)), item("6", day, "std", datetime(2026, 1, 7, 5))],
+    ])
+    options = spark.createDataFrame([(o, 1, 407, "SHIP_OPTION_GROUP_OB", g) for o, g in (("std", "STANDARD"), ("eco", "ECONOMY"))], OPTION_GROUPS)
+    query = start_group_counts(
+        items, options, legal_entity=407, path=f"{base}/counts", checkpoint=f"{base}/state", mix_path=f"{base}/mix", warehouse="A"
+    )
+    query.processAllAvailable()
+    query.stop()
+    got = {(r.ship_day, r.ship_option_group): (r.sub_total, r.p) for r in spark.read.parquet(f"{base}/mix").collect()}
+    assert got == {(day, "STANDARD"): (3, 0.75), (day, "ECONOMY"): (1, 0.25), (later, "STANDARD"): (1, 1.0)}
